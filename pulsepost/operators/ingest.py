@@ -24,8 +24,10 @@ def _record_key(df: DataFrame) -> list[str]:
     return [c for c in RECORD_KEY if c in df.columns]
 
 
-def decode_posts(records: DataFrame, schema: T.StructType = POST, value_col: str = "value") -> DataFrame:
-    """Decode message bytes under ``schema``, keeping the record key columns.
+def decode_posts(
+    records: DataFrame, schema: T.StructType = POST, value_col: str = "value", carry: Sequence[str] = ()
+) -> DataFrame:
+    """Decode message bytes under ``schema``, keeping the record key and ``carry`` columns.
 
     The bytes are read as UTF-8 and parsed as strict JSON: a missing key gives
     NULL, a number in a string field gives its JSON text, undeclared keys are
@@ -37,7 +39,7 @@ def decode_posts(records: DataFrame, schema: T.StructType = POST, value_col: str
     later filters on decoded fields (language, time) above the parse, so each
     payload is parsed once instead of once per filter reference.
     """
-    keep = _record_key(records)
+    keep = _record_key(records) + [c for c in carry if c not in RECORD_KEY]
     data = F.from_json(payload_text(value_col), schema, STRICT_JSON)
     return records.select(*keep, F.inline(F.array(data)))
 
