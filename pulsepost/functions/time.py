@@ -53,7 +53,8 @@ def format_utc_created_at(ts) -> Column:
     micros = F.unix_micros(t)
     seconds = F.floor(micros / F.lit(1_000_000))
     frac = micros - seconds * F.lit(1_000_000)
-    wall = F.date_format(F.convert_timezone(F.lit("UTC"), t.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
+    wall = F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss")
     return F.when(
         t.isNotNull(),
         F.concat(

@@ -10,7 +10,7 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     body = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    if "toot_messages" in body:
+    if body.lstrip().startswith("WITH"):
         return body
     prefix = resources.files(__package__).joinpath("_posts.sql").read_text()
     return prefix + body

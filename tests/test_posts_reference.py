@@ -17,3 +17,14 @@ def test_matches_reference_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", POST_QUERIES)
 def test_matches_reference_odd(spark, odd, name):
     assert_same(getattr(posts, name)(spark, odd), odd, reference_sql(name), digits=6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flatten_matches_reference(spark, folder):
+    import os
+
+    from pulsepost.plans import jobs
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), folder)
+    assert_same(jobs.flattened_updates(spark, path), path, reference_sql("flattened_updates"))
