@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsepost.functions.text import sentiment_name
+from pulsepost.functions.time import utc_date
 from pulsepost.operators import corpus, features, sentiment
+from pulsepost.operators.ingest import decode_posts, filter_language, with_event_time
+from pulsepost.plans.posts import topic_records
 from pulsepost.sources.tables import read_table
+from pulsepost.sources.topic import distinct_records
 
 CORPUS_TABLE = "sentiment_corpus"
 PROBE_TABLE = "probe_texts"
@@ -63,7 +67,7 @@ def vocabulary_rows(spark: SparkSession, folder: str, vocab_size: int = 10_000)
 
 def idf_rows(spark: SparkSession, folder: str, vocab_size: int = 10_000) -> DataFrame:
     docs = stop_word_rows(spark, folder)
-    return features.idf_weights(docs, features.vocabulary(docs, vocab_size=vocab_size))
+    return features.idf_weights(docs, features.vocabulary(docs, vocab_size=vocab_size), vocab_size=vocab_size)
 
 
 def probe_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,10 +121,6 @@ def heldout_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_scores(spark: SparkSession, folder: str) -> DataFrame:
     """English posts with content, each scored once with the full-corpus model."""
-    from pulsepost.operators.ingest import decode_posts, filter_language, with_event_time
-    from pulsepost.plans.posts import topic_records
-    from pulsepost.sources.topic import distinct_records
-
     posts = filter_language(decode_posts(topic_records(spark, folder))).filter(F.col("content").isNotNull())
     posts = distinct_records(posts.select("topic", "partition", "offset", "username", "content", "created_at"))
     posts = with_event_time(posts)
@@ -138,12 +138,13 @@ def post_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of English posts scored positive per UTC day."""
-    from pulsepost.functions.time import utc_date
-
     s = post_scores(spark, folder).filter(F.col("event_time").isNotNull())
     return (
         s.groupBy(utc_date("event_time").alias("date"))
-        .agg(F.count(F.lit(1)).alias("n_posts"), F.sum(F.when(F.col("sentiment_label") == 1, 1).otherwise(0)).cast("bigint").alias("n_positive"))
+        .agg(
+            F.count(F.lit(1)).alias("n_posts"),
+            F.sum(F.when(F.col("sentiment_label") == 1, 1).otherwise(0)).cast("bigint").alias("n_positive"),
+        )
         .withColumn("positive_share", F.col("n_positive") / F.col("n_posts"))
         .orderBy("date")
     )

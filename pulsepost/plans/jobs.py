@@ -16,7 +16,7 @@ from pulsepost.operators import corpus, reports, sentiment
 from pulsepost.operators.ingest import encode_posts, flatten_statuses
 from pulsepost.plans.corpus import clean_rows, prepare, trained_model
 from pulsepost.plans.posts import active_users, english_window_avg_length, english_window_counts, landed_posts
-from pulsepost.session import run_folder
+from pulsepost.session import run_folder, shared_root
 from pulsepost.sources.csv import read_labelled_csv
 from pulsepost.sources.folders import append_folder, read_folder, replace_folder
 from pulsepost.sources.tables import read_table
@@ -93,11 +93,14 @@ def batch_reports(counts: DataFrame, lengths: DataFrame, output_root: str, more_
     """Build every report from one snapshot of both series and replace the two report tables.
 
     The series are deduplicated on read (a replayed micro-batch appends the
-    same rows again) and cached once, so all figures agree with each other.
-    Returns the report DataFrames, computed from the cached snapshot.
+    same rows again) and checkpointed once into the shared folder, so all
+    figures come from the same rows even while the series keep growing, and
+    an executor lost mid-job does not send the reports back to the source.
+    Returns the report DataFrames, computed from that snapshot.
     """
-    counts = reports.dedupe_series(counts, "lang").persist()
-    lengths = reports.dedupe_series(lengths, "username").persist()
+    shared_root(counts.sparkSession)
+    counts = reports.dedupe_series(counts, "lang").checkpoint()
+    lengths = reports.dedupe_series(lengths, "username").checkpoint()
     out = {
         "batch_daily_stats": reports.daily_by_language(counts),
         "batch_user_activity": reports.active_users(lengths, more_than),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,12 +47,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared root; never reused."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local Python file access."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

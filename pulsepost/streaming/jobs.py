@@ -46,11 +46,13 @@ def start_aggregates(
     size: str = "1 minute",
     delay: str = "1 minute",
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the count and mean-length queries (and optionally the late-row side table).
 
     Each query reads the topic itself and keeps its own offsets and state,
-    so a failure in one never corrupts the other.
+    so a failure in one never corrupts the other. ``partitions`` is the
+    number of state stores (and shuffle width) of each query.
     """
     posts = stream_posts(records, ("en",), ["lang", "username", "content", "timestamp"])
     queries = [
@@ -59,6 +61,7 @@ def start_aggregates(
             f"{checkpoint_root}/toot_counts_window",
             name="toot_counts_window",
             available_now=available_now,
+            partitions=partitions,
             **counts.options(),
         ),
     ]
@@ -71,6 +74,7 @@ def start_aggregates(
                 f"{checkpoint_root}/avg_toot_length",
                 name="avg_toot_length",
                 available_now=available_now,
+                partitions=partitions,
                 **lengths.options(),
             )
         )
@@ -82,6 +86,7 @@ def start_aggregates(
                 batch_writer=late_rows_writer(late_path, f"{checkpoint_root}/late_watermarks", size, delay),
                 name="late_posts",
                 available_now=available_now,
+                partitions=partitions,
             )
         )
     return queries
@@ -104,15 +109,28 @@ def distinct_stream_records(records: DataFrame, delay: str = "1 hour") -> DataFr
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
 
 
-def inspect_topic(records: DataFrame, sink: Sink, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def inspect_topic(
+    records: DataFrame, sink: Sink, checkpoint: str, available_now: bool = False, partitions: int | None = None
+) -> StreamingQuery:
     """Decode every record under the inspection schema and append it; no filter or window."""
     rows = decode_posts(distinct_stream_records(records), schema=WIDE).drop("topic")
-    return start(rows, checkpoint, name="inspect_topic", available_now=available_now, **sink.options())
+    return start(
+        rows, checkpoint, name="inspect_topic", available_now=available_now, partitions=partitions, **sink.options()
+    )
 
 
-def scan_topic(records: DataFrame, sink: Sink, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def scan_topic(
+    records: DataFrame, sink: Sink, checkpoint: str, available_now: bool = False, partitions: int | None = None
+) -> StreamingQuery:
     """Land the distinct topic records unchanged."""
-    return start(distinct_stream_records(records), checkpoint, name="topic_scan", available_now=available_now, **sink.options())
+    return start(
+        distinct_stream_records(records),
+        checkpoint,
+        name="topic_scan",
+        available_now=available_now,
+        partitions=partitions,
+        **sink.options(),
+    )
 
 
 def score_post_stream(records: DataFrame, model: PipelineModel) -> DataFrame:

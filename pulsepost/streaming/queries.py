@@ -19,6 +19,7 @@ def start(
     available_now: bool = False,
     processing_time: str | None = None,
     conf: dict[str, str] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start an append-mode query with its own checkpoint.
 
@@ -27,7 +28,9 @@ def start(
     ``foreachBatch`` (errors propagate and fail the query, so a failed batch
     is not marked done and is replayed on restart). ``conf`` settings apply
     to this query only: the query captures the session settings when it
-    starts and the session is restored afterwards.
+    starts and the session is restored afterwards. ``partitions`` sets the
+    query's shuffle width, which for a stateful query is also its number of
+    state stores; the first start records it in the checkpoint for good.
     """
     spark = df.sparkSession
     w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
@@ -43,8 +46,11 @@ def start(
         w = w.format("parquet").option("path", path)
     else:
         raise ValueError("give a path or a batch_writer")
+    conf = dict(conf or {})
+    if partitions:
+        conf["spark.sql.shuffle.partitions"] = str(partitions)
     saved = {}
-    for k, v in (conf or {}).items():
+    for k, v in conf.items():
         saved[k] = spark.conf.get(k, None)
         spark.conf.set(k, v)
     try:
