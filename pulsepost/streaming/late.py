@@ -65,24 +65,23 @@ def late_rows_writer(late_path: str, state_path: str, size: str = "1 minute", de
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        posts = batch.select("topic", "partition", "offset", "event_time", "timestamp").distinct()
         wm = previous_watermark(spark, epoch_id)
-        window_end = F.window("event_time", size).end
-        stats = posts.agg(
+        window_end = F.unix_micros(F.window("event_time", size).end)
+        # Copies do not change a max or a min, so the stats need no dedupe.
+        stats = batch.agg(
             F.max(F.unix_micros("event_time")).alias("newest"),
-            F.min(F.unix_micros(window_end)).alias("first_end"),
+            F.min(window_end).alias("first_end"),
         ).first()
         if wm is not None and stats.first_end is not None and stats.first_end <= wm:
-            wm_col = F.timestamp_micros(F.lit(wm))
-            late = posts.filter(F.unix_micros(window_end) <= F.lit(wm)).select(
+            late = batch.filter(window_end <= F.lit(wm)).select(
                 "partition",
                 "offset",
                 "event_time",
                 "timestamp",
                 F.date_trunc("hour", "timestamp").alias("batch_hour"),
-                wm_col.alias("watermark"),
+                F.timestamp_micros(F.lit(wm)).alias("watermark"),
             )
-            late.write.mode("overwrite").parquet(f"{late_path}/batch={epoch_id}")
+            late.distinct().write.mode("overwrite").parquet(f"{late_path}/batch={epoch_id}")
         new_wm = wm
         if stats.newest is not None:
             candidate = stats.newest - delay_micros(spark)
