@@ -25,17 +25,22 @@ def approx_daily_users(posts: DataFrame, rsd: float = 0.01, ts_col: str = "event
 
 
 def approx_length_quantiles(
-    posts: DataFrame, quantiles: tuple[float, float] = (0.5, 0.9), accuracy: int = 10_000, ts_col: str = "event_time"
+    posts: DataFrame,
+    quantiles: tuple[float, float] = (0.5, 0.9),
+    accuracy: int = 10_000,
+    ts_col: str = "event_time",
+    length_col: str | None = None,
 ) -> DataFrame:
     """Exact post count and approximate length quantiles per UTC day.
 
     With ``accuracy`` A the rank error is at most n / A, and the returned
-    value is always the length of an actual post.
+    value is always the length of an actual post. ``length_col`` names
+    precomputed lengths; otherwise ``content`` is measured.
     """
-    length = code_points("content")
+    length = F.col(length_col) if length_col else code_points("content")
     q = F.percentile_approx(length, list(quantiles), accuracy)
     return (
-        posts.filter(F.col(ts_col).isNotNull() & F.col("content").isNotNull())
+        posts.filter(F.col(ts_col).isNotNull() & length.isNotNull())
         .groupBy(utc_date(ts_col).alias("date"))
         .agg(F.count(F.lit(1)).alias("n_posts"), q.alias("_q"))
         .select(

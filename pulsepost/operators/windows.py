@@ -48,14 +48,17 @@ def window_post_lengths(
     key: str = "username",
     ts_col: str = "event_time",
     content_col: str = "content",
+    length_col: str | None = None,
 ) -> DataFrame:
     """Mean content length per (window, key), with the post counts behind it.
 
     avg_len is the mean length in code points over non-NULL content (NULL when
     all of it is NULL); n_posts counts the group's posts and n_len those with
-    content, so avg_len * n_len is the group's total length.
+    content, so avg_len * n_len is the group's total length. Pass
+    ``length_col`` when the lengths were computed earlier (for instance
+    before a shuffle, so the text itself need not travel).
     """
-    length = code_points(content_col)
+    length = F.col(length_col) if length_col else code_points(content_col)
     agg = (
         posts.filter(F.col(ts_col).isNotNull())
         .groupBy(F.window(ts_col, size).alias("window"), named_key(key))

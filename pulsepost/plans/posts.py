@@ -58,13 +58,15 @@ def language_posts(spark: SparkSession, folder: str, langs: Sequence[str] | None
 
 
 def timed_posts(
-    spark: SparkSession, folder: str, langs: Sequence[str] | None = ("en",), columns: Sequence[str] = ()
+    spark: SparkSession, folder: str, langs: Sequence[str] | None = ("en",), columns: Sequence = ()
 ) -> DataFrame:
     """Distinct posts in ``langs`` with a parsed event time, projected to ``columns``.
 
     The language filter runs before the dedupe (copies carry the same
     payload, so they share a language) and rows without an event time are
-    dropped, so the shuffle only carries posts that take part.
+    dropped, so the shuffle only carries posts that take part. ``columns``
+    may hold expressions such as a content length, computed before the
+    shuffle so that long texts never travel.
     """
     posts = filter_language(decode_posts(topic_records(spark, folder)), langs)
     posts = with_event_time(posts).filter(F.col("event_time").isNotNull())
@@ -94,8 +96,12 @@ def all_language_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_counts(timed_posts(spark, folder, None, ["lang"]))
 
 
+def _with_length(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return timed_posts(spark, folder, ("en",), [*columns, code_points("content").alias("content_len")])
+
+
 def english_post_lengths(spark: SparkSession, folder: str, size: str = "1 minute") -> DataFrame:
-    return windows.window_post_lengths(timed_posts(spark, folder, ("en",), ["username", "content"]), size)
+    return windows.window_post_lengths(_with_length(spark, folder, "username"), size, length_col="content_len")
 
 
 def english_window_avg_length(spark: SparkSession, folder: str, size: str = "1 minute") -> DataFrame:
@@ -136,9 +142,9 @@ def length_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_length_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean length over English posts with an event time, each post weighing the same."""
-    posts = timed_posts(spark, folder, ("en",), ["content"]).filter(F.col("content").isNotNull())
+    posts = _with_length(spark, folder).filter(F.col("content_len").isNotNull())
     return posts.agg(
-        F.avg(code_points("content")).alias("weighted_mean"),
+        F.avg("content_len").alias("weighted_mean"),
         F.count(F.lit(1)).alias("n_len"),
     )
 
@@ -163,7 +169,7 @@ def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_length_quantiles(timed_posts(spark, folder, ("en",), ["content"]))
+    return approx.approx_length_quantiles(_with_length(spark, folder), length_col="content_len")
 
 
 def approx_top_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ def start(
     """Start an append-mode query with its own checkpoint.
 
     Output goes to a Parquet folder through Spark's file sink (exactly once,
-    via its metadata log) when ``path`` is given, or to ``batch_writer`` via
+    via its metadata log) when ``path`` is given, to the driver's console
+    when ``path == "console"`` (for watching a topic), or to ``batch_writer`` via
     ``foreachBatch`` (errors propagate and fail the query, so a failed batch
     is not marked done and is replayed on restart). ``conf`` settings apply
     to this query only: the query captures the session settings when it
@@ -42,10 +43,12 @@ def start(
         w = w.trigger(processingTime=processing_time)
     if batch_writer is not None:
         w = w.foreachBatch(batch_writer)
+    elif path == "console":
+        w = w.format("console").option("truncate", "false")
     elif path is not None:
         w = w.format("parquet").option("path", path)
     else:
-        raise ValueError("give a path or a batch_writer")
+        raise ValueError("give a path, 'console' or a batch_writer")
     conf = dict(conf or {})
     if partitions:
         conf["spark.sql.shuffle.partitions"] = str(partitions)
