@@ -47,15 +47,19 @@ def capped_sample(
     fraction: float = 0.0625,
     cap: int | None = 100_000,
     seed: int = 42,
-    key: str = "ids",
+    key: str | None = "ids",
 ) -> DataFrame:
     """Keep each key with probability ``fraction``, then at most ``cap`` rows.
 
     When more than ``cap`` rows are kept, the rows with the smallest hash
     survive. That top-k keeps at most ``cap`` rows per task, so its memory
     is bounded by the cap, not by the input. The count that decides whether
-    to cap is one aggregate job.
+    to cap is one aggregate job. With ``key=None`` Spark's seeded Bernoulli
+    ``sample`` is used instead; its result then depends on the partitioning.
     """
+    if key is None:
+        kept = df.sample(False, fraction, seed)
+        return kept.limit(cap) if cap is not None else kept
     u = unit_hash(key, seed, "sample")
     kept = df.withColumn("_u", u).filter(F.col("_u") < fraction)
     if cap is not None and kept.count() > cap:
@@ -68,17 +72,26 @@ def split_sides(
     df: DataFrame,
     weights: tuple[float, float] = (0.8, 0.2),
     seed: int = 42,
-    key: str = "ids",
+    key: str | None = "ids",
     names: tuple[str, str] = ("train", "test"),
 ) -> DataFrame:
-    """Label every row 'train' or 'test' by a hash of its key (not stratified)."""
+    """Label every row 'train' or 'test' by a hash of its key (not stratified).
+
+    With ``key=None`` a seeded ``rand`` draw decides, as ``randomSplit``
+    does; the sides then depend on the partitioning.
+    """
     share = weights[0] / (weights[0] + weights[1])
-    return df.withColumn(
-        "side", F.when(unit_hash(key, seed, "split") < share, F.lit(names[0])).otherwise(F.lit(names[1]))
-    )
+    u = F.rand(seed) if key is None else unit_hash(key, seed, "split")
+    return df.withColumn("side", F.when(u < share, F.lit(names[0])).otherwise(F.lit(names[1])))
 
 
-def train_test(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str = "ids") -> tuple[DataFrame, DataFrame]:
+def train_test(
+    df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str | None = "ids"
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of :func:`split_sides` as separate DataFrames."""
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
     sided = split_sides(df, weights, seed, key)
     return (
         sided.filter(F.col("side") == "train").drop("side"),

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tokens(df: DataFrame, col: str = "text_clean", out: str = "words") -> DataFrame:
+def tokens(df: DataFrame, col: str = "text_clean", out: str = "words", drop_empty_tokens: bool = False) -> DataFrame:
     """Lower-case and split at every single whitespace character.
 
     Leading and inner empty tokens are kept and trailing ones dropped, so
     ' A  b ' gives ['', 'a', '', 'b'] and whitespace-only text gives [].
-    NULL text must be filtered first.
+    ``drop_empty_tokens=True`` removes the empty tokens that runs of spaces
+    leave. NULL text must be filtered first.
     """
-    return Tokenizer(inputCol=col, outputCol=out).transform(df)
+    words = Tokenizer(inputCol=col, outputCol=out).transform(df)
+    if drop_empty_tokens:
+        words = words.withColumn(out, F.filter(out, lambda w: w != ""))
+    return words
 
 
 def english_stop_words() -> list[str]:

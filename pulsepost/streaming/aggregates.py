@@ -49,26 +49,46 @@ def _shape(df: DataFrame, key: str, measures) -> DataFrame:
     return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, *measures)
 
 
-def stream_window_counts(posts: DataFrame, size: str = "1 minute", delay: str = "1 minute", key: str = "lang") -> DataFrame:
-    """Closed-window post counts per (window, key); emitted once per window."""
-    agg = (
-        posts.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size).alias("window"), named_key(key))
-        .agg(F.collect_set(_record_id()).alias("_ids"))
+def stream_window_counts(
+    posts: DataFrame, size: str = "1 minute", delay: str = "1 minute", key: str = "lang", dedupe: bool = True
+) -> DataFrame:
+    """Closed-window post counts per (window, key); emitted once per window.
+
+    With ``dedupe`` the state of an open window holds its record keys, so a
+    record delivered twice counts once; the state is bounded by the posts of
+    the windows still open (the watermark delay). A Kafka subscription hands
+    each offset to a query once, so pass ``dedupe=False`` there and the state
+    is a single count per window.
+    """
+    grouped = posts.withWatermark("event_time", delay).groupBy(
+        F.window("event_time", size).alias("window"), named_key(key)
     )
+    if not dedupe:
+        return _shape(grouped.agg(F.count(F.lit(1)).alias("count")), key, ["count"])
+    agg = grouped.agg(F.collect_set(_record_id()).alias("_ids"))
     return _shape(agg, key, [F.size("_ids").cast("bigint").alias("count")])
 
 
 def stream_window_post_lengths(
-    posts: DataFrame, size: str = "1 minute", delay: str = "1 minute", key: str = "username"
+    posts: DataFrame, size: str = "1 minute", delay: str = "1 minute", key: str = "username", dedupe: bool = True
 ) -> DataFrame:
-    """Closed-window mean content length per (window, key), with n_posts and n_len."""
-    item = F.struct("topic", "partition", "offset", code_points("content").alias("len"))
-    agg = (
-        posts.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size).alias("window"), named_key(key))
-        .agg(F.collect_set(item).alias("_items"))
+    """Closed-window mean content length per (window, key), with n_posts and n_len.
+
+    ``dedupe`` as in :func:`stream_window_counts`.
+    """
+    grouped = posts.withWatermark("event_time", delay).groupBy(
+        F.window("event_time", size).alias("window"), named_key(key)
     )
+    length = code_points("content")
+    if not dedupe:
+        agg = grouped.agg(
+            F.avg(length).alias("avg_len"),
+            F.count(F.lit(1)).alias("n_posts"),
+            F.count(length).alias("n_len"),
+        )
+        return _shape(agg, key, ["avg_len", "n_posts", "n_len"])
+    item = F.struct("topic", "partition", "offset", length.alias("len"))
+    agg = grouped.agg(F.collect_set(item).alias("_items"))
     lens = F.filter(F.transform("_items", lambda x: x["len"]), lambda v: v.isNotNull())
     total = F.aggregate(lens, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
     n_len = F.size(lens)
@@ -83,5 +103,7 @@ def stream_window_post_lengths(
     )
 
 
-def stream_window_avg_length(posts: DataFrame, size: str = "1 minute", delay: str = "1 minute") -> DataFrame:
-    return stream_window_post_lengths(posts, size, delay).drop("n_posts", "n_len")
+def stream_window_avg_length(
+    posts: DataFrame, size: str = "1 minute", delay: str = "1 minute", dedupe: bool = True
+) -> DataFrame:
+    return stream_window_post_lengths(posts, size, delay, dedupe=dedupe).drop("n_posts", "n_len")

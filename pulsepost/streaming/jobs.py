@@ -47,20 +47,27 @@ def start_aggregates(
     delay: str = "1 minute",
     available_now: bool = False,
     partitions: int | None = None,
+    processing_time: str | None = None,
+    dedupe: bool = True,
 ) -> list[StreamingQuery]:
     """Start the count and mean-length queries (and optionally the late-row side table).
 
     Each query reads the topic itself and keeps its own offsets and state,
     so a failure in one never corrupts the other. ``partitions`` is the
-    number of state stores (and shuffle width) of each query.
+    number of state stores (and shuffle width) of each query. Keep
+    ``dedupe`` for landed record files, which can hold copies; a Kafka
+    subscription delivers each offset once, so ``dedupe=False`` suits it.
     """
     posts = stream_posts(records, ("en",), ["lang", "username", "content", "timestamp"])
     queries = [
         start_aggregate(
-            stream_window_counts(posts.select("topic", "partition", "offset", "event_time", "lang"), size, delay),
+            stream_window_counts(
+                posts.select("topic", "partition", "offset", "event_time", "lang"), size, delay, dedupe=dedupe
+            ),
             f"{checkpoint_root}/toot_counts_window",
             name="toot_counts_window",
             available_now=available_now,
+            processing_time=processing_time,
             partitions=partitions,
             **counts.options(),
         ),
@@ -69,11 +76,15 @@ def start_aggregates(
         queries.append(
             start_aggregate(
                 stream_window_avg_length(
-                    posts.select("topic", "partition", "offset", "event_time", "username", "content"), size, delay
+                    posts.select("topic", "partition", "offset", "event_time", "username", "content"),
+                    size,
+                    delay,
+                    dedupe=dedupe,
                 ),
                 f"{checkpoint_root}/avg_toot_length",
                 name="avg_toot_length",
                 available_now=available_now,
+                processing_time=processing_time,
                 partitions=partitions,
                 **lengths.options(),
             )
@@ -86,6 +97,7 @@ def start_aggregates(
                 batch_writer=late_rows_writer(late_path, f"{checkpoint_root}/late_watermarks", size, delay),
                 name="late_posts",
                 available_now=available_now,
+                processing_time=processing_time,
                 partitions=partitions,
             )
         )

@@ -102,3 +102,13 @@ def test_model_learns_and_reloads(spark, sf001, scratch):
         assert a[k][1] == b[k][1] or a[k][1] == pytest.approx(b[k][1], rel=1e-12)
     nulls = [k for k, v in a.items() if v[0] is None]
     assert len(nulls) == probes.filter(F.col("text").isNull()).count()
+
+
+def test_keyless_sample_split_and_empty_tokens(spark, sf001):
+    rows = corpus_plans.clean_rows(spark, sf001)
+    n = rows.count()
+    assert corpus.capped_sample(rows, 0.5, 10, key=None).count() == 10
+    train, test = corpus.train_test(rows, key=None)
+    assert train.count() + test.count() == n
+    df = spark.createDataFrame([(" A  b ",)], "text_clean string")
+    assert features.tokens(df, drop_empty_tokens=True).first().words == ["a", "b"]

@@ -28,3 +28,33 @@ def test_flatten_matches_reference(spark, folder):
 
     path = os.path.join(data_root(), folder)
     assert_same(jobs.flattened_updates(spark, path), path, reference_sql("flattened_updates"))
+
+
+def test_sketch_bounds(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from pulsepost.functions.text import code_points
+    from pulsepost.functions.time import utc_date
+
+    users = {r.date: r.approx_users for r in posts.approx_daily_users(spark, sf001).collect()}
+    timed = posts.timed_posts(spark, sf001, ("en",), ["username", "content"])
+    exact = {
+        r.date: r.n
+        for r in timed.groupBy(utc_date("event_time").alias("date")).agg(F.countDistinct("username").alias("n")).collect()
+    }
+    assert users.keys() == exact.keys()
+    for d, n in exact.items():
+        assert abs(users[d] - n) <= max(1, 0.05 * n)
+
+    q = {r.date: r for r in posts.approx_length_quantiles(spark, sf001).collect()}
+    lengths = timed.filter(F.col("content").isNotNull()).select(utc_date("event_time").alias("date"), code_points("content").alias("n"))
+    by_day = {}
+    for r in lengths.collect():
+        by_day.setdefault(r.date, []).append(r.n)
+    for d, values in by_day.items():
+        values.sort()
+        assert q[d].n_posts == len(values)
+        for quantile, got in ((0.5, q[d].p50), (0.9, q[d].p90)):
+            target = quantile * len(values)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(values)) + 1
