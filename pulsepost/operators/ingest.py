@@ -78,36 +78,53 @@ def quarantine_records(records: DataFrame, value_col: str = "value") -> DataFram
     )
 
 
+def _materialise(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a Generate node so that later references reuse the value.
+
+    Expressions referenced more than once inside CASE branches are not
+    shared by Spark's common-subexpression elimination; a one-row ``inline``
+    computes them once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def flatten_statuses(statuses: DataFrame, json_col: str = "status_json", keep: Sequence[str] = ()) -> DataFrame:
     """Raw timeline statuses to the five fields of a post message.
 
-    The status is parsed once into a VARIANT. ``lang`` is 'unknown' only when
-    the ``language`` key is absent; an explicit null stays NULL. ``created_at``
+    The status is parsed once into a VARIANT and each field is read with the
+    type the status schema declares. ``lang`` is 'unknown' only when the
+    ``language`` key is absent; an explicit null stays NULL. ``created_at``
     is re-rendered in UTC the way the publisher prints a time. Hashtags keep
     their order, case and repeats. A status that is not one JSON object gives
     NULL in all five fields and ``parsed = false``.
     """
     text = F.col(json_col)
-    v = F.try_parse_json(text)
-    is_object = v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    parsed = _materialise(
+        statuses.select(*keep, text),
+        _v=F.try_parse_json(text),
+        _object=text.rlike(r"^[ \t\n\r]*\{"),
+    )
+    v = F.col("_v")
 
     def get(path: str, typ: str = "string") -> Column:
         return F.try_variant_get(v, path, typ)
 
-    lang_present = get("$.language", "variant").isNotNull()
-    ts = parse_event_time(get("$.created_at"))
-    tags = get("$.tags", "array<variant>")
-    fields = {
+    fields = _materialise(
+        parsed.select(*keep, (v.isNotNull() & F.col("_object")).alias("parsed"), "_v"),
+        _time=parse_event_time(get("$.created_at")),
+    )
+    tags = get("$.tags", "array<struct<name string>>")
+    values = {
         "username": get("$.account.username"),
         "content": get("$.content"),
-        "lang": F.when(lang_present, get("$.language")).otherwise(F.lit("unknown")),
-        "created_at": format_utc_created_at(ts),
-        "hashtags": F.transform(tags, lambda t: F.try_variant_get(t, "$.name", "string")),
+        "lang": F.when(get("$.language", "variant").isNotNull(), get("$.language")).otherwise(F.lit("unknown")),
+        "created_at": format_utc_created_at("_time"),
+        "hashtags": tags.getField("name"),
     }
-    return statuses.select(
+    return fields.select(
         *keep,
-        is_object.alias("parsed"),
-        *[F.when(is_object, c).alias(name) for name, c in fields.items()],
+        "parsed",
+        *[F.when(F.col("parsed"), c).alias(name) for name, c in values.items()],
     )
 
 
