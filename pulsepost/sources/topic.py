@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsepost.schemas import TOPIC_RECORD
 
@@ -50,19 +51,23 @@ def read_topic_files(
     """Stream landed topic records from a folder of Parquet files.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch. ``starting='latest'`` reads only files modified after the
-    query is defined, like a topic subscription from the latest offset. The
-    folder's progress is tracked in the query's checkpoint.
+    micro-batch. ``starting='latest'`` keeps only records of files modified
+    after the query is defined, like a topic subscription from the latest
+    offset (older files are listed and skipped by their modification time).
+    The folder's progress is tracked in the query's checkpoint.
     """
     reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if starting == "latest":
-        now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-        reader = reader.option("modifiedAfter", now)
-    elif starting != "earliest":
+    if starting not in ("earliest", "latest"):
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
-    return reader.load(path)
+    records = reader.load(path)
+    if starting == "latest":
+        since = F.lit(datetime.now(timezone.utc))
+        records = records.filter(F.col("_metadata.file_modification_time") > since).select(
+            *[f.name for f in TOPIC_RECORD.fields]
+        )
+    return records
 
 
 def write_topic(df: DataFrame, servers: str, topic: str) -> None:

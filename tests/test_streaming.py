@@ -71,3 +71,38 @@ def test_restart_keeps_state(spark, scratch):
     run(spark, scratch, late=False)
     counts = [(r.window_start.strftime("%H:%M"), r["count"]) for r in spark.read.parquet(os.path.join(scratch, "counts")).collect()]
     assert counts == [("00:00", 1)]
+
+
+def test_latest_skips_existing_files(spark, scratch, sf0001):
+    import time
+
+    from pulsepost.sources.tables import read_table
+
+    src = read_table(spark, sf0001, "toot_messages")
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+
+    def put(df, name):
+        stage = os.path.join(scratch, "st_" + name)
+        df.coalesce(1).write.parquet(stage)
+        part = next(f for f in os.listdir(stage) if f.endswith(".parquet"))
+        os.rename(os.path.join(stage, part), os.path.join(folder, name + ".parquet"))
+
+    put(src.limit(10), "old")
+    time.sleep(1.5)
+    counts = {}
+    for starting in ("latest", "earliest"):
+        stream = read_topic_files(spark, folder, starting=starting)
+        time.sleep(1.5)
+        if starting == "latest":
+            put(src.limit(3), "new")
+        q = (
+            stream.writeStream.format("memory")
+            .queryName(f"scan_{starting}")
+            .option("checkpointLocation", os.path.join(scratch, "ck_" + starting))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        counts[starting] = spark.sql(f"SELECT count(*) FROM scan_{starting}").first()[0]
+    assert counts == {"latest": 3, "earliest": 13}
