@@ -1,11 +1,15 @@
 """Side table of the posts the watermarked aggregates drop as late.
 
 Spark's aggregates discard late rows silently, so a companion query over the
-same post stream (same files per trigger, hence the same micro-batches)
-replays the watermark rule in ``foreachBatch``: a post is late when its
+same post stream replays the watermark rule in ``foreachBatch``: a post is late when its
 window ended at or before the watermark left by the previous batch, and the
 watermark after a batch is the newest event time so far minus ``delay``.
 
+The side table lists exactly the rows the aggregates dropped when both
+queries see the same micro-batches, as with a file source read a fixed
+number of files per trigger. Over Kafka each query sizes its own batches,
+so the list can differ near batch boundaries.
+
 The running watermark is kept per epoch in a small file beside the query's
 checkpoint, and the late rows of each epoch are written to their own
 ``batch=<id>`` folder with overwrite, so a replayed epoch after a failure
