@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file is the expected result of the query function of the
 same name, written over views named after the tables. Files that start with a
-comma continue the CTE chain of ``_posts.sql``.
+comma continue the CTE chain of ``_posts.sql`` (topic queries) or
+``_corpus.sql`` (corpus queries).
 """
 
 from importlib import resources
@@ -12,8 +13,12 @@ def reference_sql(name: str) -> str:
     body = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     if body.lstrip().startswith("WITH"):
         return body
-    prefix = resources.files(__package__).joinpath("_posts.sql").read_text()
-    return prefix + body
+    prefix_name = "_corpus.sql" if name in CORPUS_QUERIES else "_posts.sql"
+    return resources.files(__package__).joinpath(prefix_name).read_text() + body
+
+
+# Queries whose SQL continues the corpus prefix rather than the topic prefix.
+CORPUS_QUERIES = {"binary_labels", "label_distribution", "cleaned_text", "clean_rows", "sampled_rows", "split_rows"}
 
 
 def available() -> list[str]:
