@@ -8,6 +8,8 @@ text can be both trained and tested on.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,26 @@ def drop_empty(df: DataFrame, col: str = "text_clean") -> DataFrame:
     return df.filter(F.col(col) != "")
 
 
-def unit_hash(key, seed: int, salt: str) -> Column:
-    """A repeatable number in [0, 1) from the first 32 bits of md5('seed:salt:key')."""
+def hash32(key, seed: int, salt: str) -> Column:
+    """A repeatable integer in [0, 2**32) from the first 32 bits of md5('seed:salt:key')."""
     k = F.coalesce((F.col(key) if isinstance(key, str) else key).cast("string"), F.lit("null"))
     digest = F.md5(F.concat(F.lit(f"{seed}:{salt}:"), k))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(_TWO_TO_32)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def unit_hash(key, seed: int, salt: str) -> Column:
+    """:func:`hash32` scaled to [0, 1)."""
+    return hash32(key, seed, salt).cast("double") / F.lit(_TWO_TO_32)
+
+
+def _cut(counts: list[tuple[int, int]], need: int) -> tuple[int, int]:
+    """The value at which a running total of (value, count) pairs reaches ``need``, and the total before it."""
+    before = 0
+    for value, n in sorted(counts):
+        if before + n >= need:
+            return value, before
+        before += n
+    raise ValueError("fewer rows than needed")
 
 
 def capped_sample(
@@ -52,20 +69,30 @@ def capped_sample(
     """Keep each key with probability ``fraction``, then at most ``cap`` rows.
 
     When more than ``cap`` rows are kept, the rows with the smallest hash
-    survive. That top-k keeps at most ``cap`` rows per task, so its memory
-    is bounded by the cap, not by the input. The count that decides whether
-    to cap is one aggregate job. With ``key=None`` Spark's seeded Bernoulli
-    ``sample`` is used instead; its result then depends on the partitioning.
+    survive. The cut is found exactly without sorting the sample: a count
+    per high 16 bits of the hash (at most 65,536 rows) picks the bucket
+    holding the cap-th row, a count per hash value inside that bucket (again
+    at most 65,536 rows) picks the value, and a filter keeps every row below
+    it. Only rows sharing that one hash value (normally one repeated post id)
+    are ordered to fill the last places. With ``key=None`` Spark's seeded
+    Bernoulli ``sample`` is used instead, and its result depends on the
+    partitioning.
     """
     if key is None:
         kept = df.sample(False, fraction, seed)
         return kept.limit(cap) if cap is not None else kept
-    u = unit_hash(key, seed, "sample")
-    kept = df.withColumn("_u", u).filter(F.col("_u") < fraction)
-    if cap is not None and kept.count() > cap:
-        order = ["_u", key] + [c for c in df.columns if c != key]
-        kept = kept.orderBy(*order).limit(cap).repartition(F.col(key))
-    return kept.drop("_u")
+    kept = df.withColumn("_h", hash32(key, seed, "sample")).filter(F.col("_h") < F.lit(math.ceil(fraction * _TWO_TO_32)))
+    if cap is None or kept.count() <= cap:
+        return kept.drop("_h")
+    buckets = kept.groupBy((F.col("_h") / 65536).cast("bigint").alias("b")).count().collect()
+    bucket, before = _cut([(r.b, r["count"]) for r in buckets], cap)
+    in_bucket = kept.filter((F.col("_h") / 65536).cast("bigint") == bucket)
+    values = in_bucket.groupBy("_h").count().collect()
+    value, before_value = _cut([(r._h, r["count"]) for r in values], cap - before)
+    below = kept.filter(F.col("_h") < value)
+    order = [key] + [c for c in df.columns if c != key]
+    ties = kept.filter(F.col("_h") == value).orderBy(*order).limit(cap - before - before_value)
+    return below.unionByName(ties).drop("_h")
 
 
 def split_sides(

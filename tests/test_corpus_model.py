@@ -112,3 +112,15 @@ def test_keyless_sample_split_and_empty_tokens(spark, sf001):
     assert train.count() + test.count() == n
     df = spark.createDataFrame([(" A  b ",)], "text_clean string")
     assert features.tokens(df, drop_empty_tokens=True).first().words == ["a", "b"]
+
+
+def test_capped_sample_equals_sorted_cut(spark, sf001):
+    rows = corpus_plans.clean_rows(spark, sf001)
+    for cap in (1, 37, 500):
+        got = corpus.capped_sample(rows, 0.9, cap)
+        assert got.count() == cap
+        u = corpus.unit_hash("ids", 42, "sample")
+        want = rows.withColumn("_u", u).filter("_u < 0.9").orderBy("_u", "ids", "label", "text_clean").limit(cap).drop("_u")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        again = corpus.capped_sample(rows.repartition(5), 0.9, cap)
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
