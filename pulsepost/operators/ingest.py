@@ -24,6 +24,16 @@ def _record_key(df: DataFrame) -> list[str]:
     return [c for c in RECORD_KEY if c in df.columns]
 
 
+def _materialise(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a Generate node so that later references reuse the value.
+
+    Expressions referenced more than once inside CASE branches are not
+    shared by Spark's common-subexpression elimination; a one-row ``inline``
+    computes them once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def decode_posts(
     records: DataFrame, schema: T.StructType = POST, value_col: str = "value", carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,7 +60,7 @@ def with_event_time(posts: DataFrame, text_col: str = "created_at", out_col: str
     Like the decode, the parsed column is produced by a Generate node, so a
     filter on it does not repeat the parse.
     """
-    return posts.select("*", F.inline(F.array(F.struct(parse_event_time(text_col).alias(out_col)))))
+    return _materialise(posts, **{out_col: parse_event_time(text_col)})
 
 
 def with_event_date(posts: DataFrame, ts_col: str = "event_time", out_col: str = "event_date") -> DataFrame:
@@ -72,20 +82,8 @@ def filter_language(posts: DataFrame, langs: Sequence[str] | None = ("en",), lan
 def quarantine_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Records whose payload is not one JSON object, with the reason and the raw bytes."""
     keep = _record_key(records)
-    reason = payload_problem(value_col)
-    return records.select(*keep, reason.alias("reason"), F.col(value_col).alias("value")).filter(
-        F.col("reason").isNotNull()
-    )
-
-
-def _materialise(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a Generate node so that later references reuse the value.
-
-    Expressions referenced more than once inside CASE branches are not
-    shared by Spark's common-subexpression elimination; a one-row ``inline``
-    computes them once per row.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+    checked = _materialise(records.select(*keep, F.col(value_col).alias("value")), reason=payload_problem("value"))
+    return checked.filter(F.col("reason").isNotNull()).select(*keep, "reason", "value")
 
 
 def flatten_statuses(statuses: DataFrame, json_col: str = "status_json", keep: Sequence[str] = ()) -> DataFrame:

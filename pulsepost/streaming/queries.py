@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,7 +84,10 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], drain: bool =
     """
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
+        try:
+            spark.streams.awaitAnyTermination()
+        except StreamingQueryException:
+            pass  # the failed query is found below and its siblings stopped
         spark.streams.resetTerminated()
         for q in list(pending):
             if q.isActive:

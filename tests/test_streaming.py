@@ -106,3 +106,37 @@ def test_latest_skips_existing_files(spark, scratch, sf0001):
         q.awaitTermination()
         counts[starting] = spark.sql(f"SELECT count(*) FROM scan_{starting}").first()[0]
     assert counts == {"latest": 3, "earliest": 13}
+
+
+def test_failed_write_fails_the_query_and_replays(spark, scratch):
+    import pytest
+
+    from pulsepost.operators.reports import dedupe_series
+    from pulsepost.streaming.aggregates import stream_posts, stream_window_counts
+    from pulsepost.streaming.queries import await_all, start_aggregate
+
+    write_batches(spark, os.path.join(scratch, "in"), TRACE)
+    table = os.path.join(scratch, "table")
+
+    def appender(fail_on):
+        def write(batch, epoch_id):
+            batch.write.mode("append").parquet(table)
+            if epoch_id == fail_on:
+                # A made-up sink failure after the rows were written.
+                raise RuntimeError("sink unavailable")
+
+        return write
+
+    def run_once(writer):
+        records = read_topic_files(spark, os.path.join(scratch, "in"), max_files_per_trigger=1)
+        counts = stream_window_counts(stream_posts(records, ("en",), ["lang"]))
+        q = start_aggregate(counts, os.path.join(scratch, "ck"), batch_writer=writer, available_now=True, partitions=2)
+        await_all(spark, [q], drain=True)
+
+    with pytest.raises(RuntimeError):
+        run_once(appender(fail_on=2))
+    run_once(appender(fail_on=-1))
+    stored = spark.read.parquet(table)
+    got = sorted((r.window_start.strftime("%H:%M"), r["count"]) for r in dedupe_series(stored, "lang").collect())
+    assert got == [("00:00", 2), ("00:01", 2), ("00:02", 1)]
+    assert stored.count() >= len(got)
