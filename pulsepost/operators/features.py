@@ -19,9 +19,11 @@ def tokens(df: DataFrame, col: str = "text_clean", out: str = "words", drop_empt
     Leading and inner empty tokens are kept and trailing ones dropped, so
     ' A  b ' gives ['', 'a', '', 'b'] and whitespace-only text gives [].
     ``drop_empty_tokens=True`` removes the empty tokens that runs of spaces
-    leave. NULL text must be filtered first.
+    leave. Empty text gives [] (the tokenizer alone would give ['']).
+    NULL text must be filtered first.
     """
     words = Tokenizer(inputCol=col, outputCol=out).transform(df)
+    words = words.withColumn(out, F.when(F.col(col) == "", F.array().cast("array<string>")).otherwise(F.col(out)))
     if drop_empty_tokens:
         words = words.withColumn(out, F.filter(out, lambda w: w != ""))
     return words

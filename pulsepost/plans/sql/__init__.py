@@ -9,16 +9,41 @@ comma continue the CTE chain of ``_posts.sql`` (topic queries) or
 from importlib import resources
 
 
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text()
+
+
+def english_stop_words() -> list[str]:
+    """Spark's default English stop list, read from the MLlib jar (no JVM needed)."""
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+
+    jar = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))[0]
+    with zipfile.ZipFile(jar) as z:
+        return z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split()
+
+
+def _sql_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
 def reference_sql(name: str) -> str:
-    body = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    body = _text(f"{name}.sql")
     if body.lstrip().startswith("WITH"):
         return body
+    if name in FEATURE_QUERIES:
+        stop = _sql_list(english_stop_words())
+        return (_text("_features.sql") + body).replace("{stop_words}", stop)
     prefix_name = "_corpus.sql" if name in CORPUS_QUERIES else "_posts.sql"
-    return resources.files(__package__).joinpath(prefix_name).read_text() + body
+    return _text(prefix_name) + body
 
 
-# Queries whose SQL continues the corpus prefix rather than the topic prefix.
+# Queries whose SQL continues the corpus or the text-feature prefix rather than the topic prefix.
 CORPUS_QUERIES = {"binary_labels", "label_distribution", "cleaned_text", "clean_rows", "sampled_rows", "split_rows"}
+FEATURE_QUERIES = {"token_rows", "stop_word_rows", "vocabulary_rows", "idf_rows", "probe_tf_idf"}
 
 
 def available() -> list[str]:

@@ -124,3 +124,8 @@ def test_capped_sample_equals_sorted_cut(spark, sf001):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
         again = corpus.capped_sample(rows.repartition(5), 0.9, cap)
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_empty_text_has_no_tokens(spark):
+    df = spark.createDataFrame([("",), ("a",)], "text_clean string")
+    assert [r.words for r in features.tokens(df).collect()] == [[], ["a"]]

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pulsepost.plans import corpus
-from pulsepost.plans.sql import CORPUS_QUERIES, reference_sql
+from pulsepost.plans.sql import CORPUS_QUERIES, FEATURE_QUERIES, reference_sql
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -23,3 +23,17 @@ def test_matches_reference(spark, folder, name):
 def test_sample_matches_reference_below_cap(spark, folder):
     path = os.path.join(data_root(), folder)
     assert_same(corpus.sampled_rows(spark, path), path, reference_sql("sampled_rows"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(FEATURE_QUERIES))
+def test_features_match_reference(spark, folder, name):
+    path = os.path.join(data_root(), folder)
+    assert_same(getattr(corpus, name)(spark, path), path, reference_sql(name))
+
+
+def test_stop_list_is_sparks(spark):
+    from pulsepost.operators.features import english_stop_words as from_spark
+    from pulsepost.plans.sql import english_stop_words as from_jar
+
+    assert from_jar() == from_spark()
