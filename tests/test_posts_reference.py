@@ -58,3 +58,25 @@ def test_sketch_bounds(spark, sf001):
             target = quantile * len(values)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(values)) + 1
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from pulsepost.plans import jobs
+
+    def snapshot():
+        out = []
+        for df in (posts.daily_english_activity(spark, sf0001), jobs.flattened_updates(spark, sf0001), posts.event_times(spark, sf0001)):
+            cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+            out.append(sorted(map(repr, df.select(*cols).collect())))
+        return out
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
