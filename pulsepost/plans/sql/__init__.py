@@ -34,6 +34,10 @@ def reference_sql(name: str) -> str:
     body = _text(f"{name}.sql")
     if body.lstrip().startswith("WITH"):
         return body
+    if name in BOTH_PREFIXES:
+        corpus = _text("_corpus.sql")
+        corpus = corpus[corpus.index("WITH") + len("WITH") :]
+        return _text("_posts.sql") + "," + corpus + body
     if name in FEATURE_QUERIES:
         stop = _sql_list(english_stop_words())
         return (_text("_features.sql") + body).replace("{stop_words}", stop)
@@ -44,6 +48,7 @@ def reference_sql(name: str) -> str:
 # Queries whose SQL continues the corpus or the text-feature prefix rather than the topic prefix.
 CORPUS_QUERIES = {"binary_labels", "label_distribution", "cleaned_text", "clean_rows", "sampled_rows", "split_rows"}
 FEATURE_QUERIES = {"token_rows", "stop_word_rows", "vocabulary_rows", "idf_rows", "probe_tf_idf"}
+BOTH_PREFIXES = {"stage_counts"}
 
 
 def available() -> list[str]:

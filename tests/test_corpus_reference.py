@@ -37,3 +37,11 @@ def test_stop_list_is_sparks(spark):
     from pulsepost.plans.sql import english_stop_words as from_jar
 
     assert from_jar() == from_spark()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stage_counts_match_reference(spark, folder):
+    from pulsepost.plans import jobs
+
+    path = os.path.join(data_root(), folder)
+    assert_same(jobs.stage_counts_query(spark, path), path, reference_sql("stage_counts"))
