@@ -98,7 +98,7 @@ def flatten_statuses(statuses: DataFrame, json_col: str = "status_json", keep: S
     """
     text = F.col(json_col)
     parsed = _materialise(
-        statuses.select(*keep, text),
+        statuses.select(*keep, *([] if json_col in keep else [text])),
         _v=F.try_parse_json(text),
         _object=text.rlike(r"^[ \t\n\r]*\{"),
     )

@@ -129,3 +129,14 @@ def test_capped_sample_equals_sorted_cut(spark, sf001):
 def test_empty_text_has_no_tokens(spark):
     df = spark.createDataFrame([("",), ("a",)], "text_clean string")
     assert [r.words for r in features.tokens(df).collect()] == [[], ["a"]]
+
+
+def test_daily_share_adds_up_to_scored_posts(spark, sf0001):
+    scores = corpus_plans.post_scores(spark, sf0001)
+    daily = corpus_plans.daily_sentiment_share(spark, sf0001).collect()
+    timed = scores.filter(F.col("event_time").isNotNull())
+    assert sum(r.n_posts for r in daily) == timed.count()
+    assert sum(r.n_positive for r in daily) == timed.filter(F.col("sentiment_label") == 1).count()
+    assert all(0 <= r.positive_share <= 1 for r in daily)
+    assert scores.filter((F.col("sentiment_label") == 1) != (F.col("probability") > 0.5)).count() == 0
+    assert scores.groupBy("partition", "offset").count().filter("count > 1").count() == 0
