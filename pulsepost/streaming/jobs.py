@@ -49,6 +49,7 @@ def start_aggregates(
     partitions: int | None = None,
     processing_time: str | None = None,
     dedupe: bool = True,
+    conf: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the count and mean-length queries (and optionally the late-row side table).
 
@@ -57,6 +58,7 @@ def start_aggregates(
     number of state stores (and shuffle width) of each query. Keep
     ``dedupe`` for landed record files, which can hold copies; a Kafka
     subscription delivers each offset once, so ``dedupe=False`` suits it.
+    ``conf`` holds extra settings for each query (captured at its start).
     """
     posts = stream_posts(records, ("en",), ["lang", "username", "content", "timestamp"])
     queries = [
@@ -69,6 +71,7 @@ def start_aggregates(
             available_now=available_now,
             processing_time=processing_time,
             partitions=partitions,
+            conf=conf,
             **counts.options(),
         ),
     ]
@@ -86,6 +89,7 @@ def start_aggregates(
                 available_now=available_now,
                 processing_time=processing_time,
                 partitions=partitions,
+                conf=conf,
                 **lengths.options(),
             )
         )
@@ -99,6 +103,7 @@ def start_aggregates(
                 available_now=available_now,
                 processing_time=processing_time,
                 partitions=partitions,
+                conf=conf,
             )
         )
     return queries
@@ -135,11 +140,18 @@ def inspect_topic(
     available_now: bool = False,
     partitions: int | None = None,
     dedupe: bool = True,
+    conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Decode every record under the inspection schema and append it; no filter or window."""
     rows = decode_posts(distinct_stream_records(records, dedupe=dedupe), schema=WIDE).drop("topic")
     return start(
-        rows, checkpoint, name="inspect_topic", available_now=available_now, partitions=partitions, **sink.options()
+        rows,
+        checkpoint,
+        name="inspect_topic",
+        available_now=available_now,
+        partitions=partitions,
+        conf=conf,
+        **sink.options(),
     )
 
 
@@ -150,6 +162,7 @@ def scan_topic(
     available_now: bool = False,
     partitions: int | None = None,
     dedupe: bool = True,
+    conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Land the distinct topic records unchanged."""
     return start(
@@ -158,6 +171,7 @@ def scan_topic(
         name="topic_scan",
         available_now=available_now,
         partitions=partitions,
+        conf=conf,
         **sink.options(),
     )
 
