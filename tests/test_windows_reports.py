@@ -81,3 +81,29 @@ def test_dedupe_series_on_read(spark):
     c = counts_series(spark)
     replayed = c.unionByName(c.filter(F.col("lang") == "en"))
     assert reports.dedupe_series(replayed, "lang").count() == c.count()
+
+
+def test_batch_reports_job_dedupes_and_replaces(spark, scratch):
+    import os
+
+    from pulsepost.plans.jobs import batch_reports
+    from pulsepost.sources.folders import read_folder
+
+    counts = counts_series(spark)
+    lengths = lengths_series(spark)
+    # A replayed micro-batch appends some rows a second time.
+    replayed_counts = counts.unionByName(counts.filter(F.col("lang") == "en"))
+    replayed_lengths = lengths.unionByName(lengths.filter(F.col("username") == "ann"))
+    out = batch_reports(replayed_counts, replayed_lengths, scratch)
+    daily = [(str(r.date), r.lang, r.total_toots) for r in out["batch_daily_stats"].collect()]
+    assert daily == [("2024-01-01", "en", 2), ("2024-01-01", "fr", 1), ("2024-01-02", "en", 1)]
+    assert [(r.username, r.toot_count) for r in out["batch_user_activity"].collect()] == [("ann", 4)]
+    assert out["days_covered"].first().n_days == 2
+    assert out["length_stats"].first().nombre_total_mesures == 7
+    assert [r.username for r in out["top_lengths"].collect()][:2] == ["bob", "bob"]
+    stored = read_folder(spark, os.path.join(scratch, "batch_daily_stats"))
+    assert stored.count() == 3
+    # A second run over a smaller series replaces both tables.
+    batch_reports(counts.filter(F.col("lang") == "fr"), lengths.filter(F.col("username") == "bob"), scratch)
+    assert read_folder(spark, os.path.join(scratch, "batch_daily_stats")).count() == 1
+    assert read_folder(spark, os.path.join(scratch, "batch_user_activity")).count() == 0
