@@ -85,6 +85,28 @@ def landed_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _drop_topic(with_event_date(with_event_time(distinct_records(posts))))
 
 
+def landed_posts_table(
+    spark: SparkSession,
+    path: str,
+    langs: Sequence[str] | None = ("en",),
+    first_date: str | None = None,
+    last_date: str | None = None,
+) -> DataFrame:
+    """Posts from a folder written by the land job, with an event time, in ``langs``.
+
+    The land job already removed record copies and parsed the time, so the
+    window and report operators can run on this directly. Date bounds
+    (inclusive, 'yyyy-MM-dd') prune whole ``event_date`` partitions at the
+    scan, and only the columns a report uses are read.
+    """
+    posts = spark.read.parquet(path)
+    if first_date:
+        posts = posts.filter(F.col("event_date") >= F.lit(first_date).cast("date"))
+    if last_date:
+        posts = posts.filter(F.col("event_date") <= F.lit(last_date).cast("date"))
+    return filter_language(posts.filter(F.col("event_time").isNotNull()), langs)
+
+
 # Window series ---------------------------------------------------------------
 
 

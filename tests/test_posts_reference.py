@@ -80,3 +80,25 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_windows_from_landed_table(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    import os
+
+    from pulsepost.operators import windows
+    from pulsepost.plans import jobs
+
+    path = os.path.join(scratch, "landed")
+    jobs.land_posts(posts.landed_posts(spark, sf001), path)
+    landed = posts.landed_posts_table(spark, path)
+    from_landed = windows.window_counts(landed.select("event_time", "lang"))
+    from_raw = posts.english_window_counts(spark, sf001)
+    assert sorted(map(tuple, from_landed.collect())) == sorted(map(tuple, from_raw.collect()))
+
+    one_day = posts.landed_posts_table(spark, path, first_date="2026-05-07", last_date="2026-05-07")
+    plan = one_day.select("event_time", "lang")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_date" in plan
+    days = {r.d for r in one_day.select(F.to_date("event_time").alias("d")).distinct().collect()}
+    assert {str(d) for d in days} <= {"2026-05-07"}
