@@ -28,10 +28,12 @@ def binary_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per binary label before any cleaning, repeats counted each time."""
     return corpus.label_distribution(binary_labels(spark, folder))
 
 
 def cleaned_text(spark: SparkSession, folder: str) -> DataFrame:
+    """ids, the raw text and the text after the cleaning rule, one row per corpus row."""
     return corpus.with_clean_text(corpus_rows(spark, folder)).select("ids", "text", "text_clean")
 
 
@@ -42,30 +44,37 @@ def prepare(df: DataFrame) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled corpus rows whose cleaned text is not empty: ids, label, text_clean."""
     return prepare(corpus_rows(spark, folder))
 
 
 def sampled_rows(spark: SparkSession, folder: str, fraction: float = 0.0625, cap: int = 100_000) -> DataFrame:
+    """The seeded, capped sample of the cleaned corpus the training job starts from."""
     return corpus.capped_sample(clean_rows(spark, folder), fraction, cap)
 
 
 def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned corpus row with its side, 'train' or 'test' (80/20 by hashed id)."""
     return corpus.split_sides(clean_rows(spark, folder))
 
 
 def token_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned corpus rows split into lower-case words."""
     return features.tokens(clean_rows(spark, folder)).select("ids", "label", "words")
 
 
 def stop_word_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Word lists without the English stop words."""
     return features.remove_stop_words(token_rows(spark, folder)).select("ids", "label", "filtered_words")
 
 
 def vocabulary_rows(spark: SparkSession, folder: str, vocab_size: int = 10_000) -> DataFrame:
+    """The ranked vocabulary of the cleaned corpus."""
     return features.vocabulary(stop_word_rows(spark, folder), vocab_size=vocab_size)
 
 
 def idf_rows(spark: SparkSession, folder: str, vocab_size: int = 10_000) -> DataFrame:
+    """Document frequency and idf of each vocabulary term over the cleaned corpus."""
     docs = stop_word_rows(spark, folder)
     return features.idf_weights(docs, features.vocabulary(docs, vocab_size=vocab_size), vocab_size=vocab_size)
 

@@ -36,6 +36,7 @@ def flattened_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """event_seq and the JSON message bytes of each update whose status parsed."""
     flat = flatten_statuses(updates(read_table(spark, folder, "status_feed")), keep=["event_seq"])
     return encode_posts(flat.filter("parsed"), keep=["event_seq"])
 
@@ -59,6 +60,7 @@ def publish_statuses(statuses: DataFrame, topic_path: str, quarantine_path: str)
 
 
 def publish_statuses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the publish job over a folder's statuses and return the published records."""
     root = run_folder(spark, "publish")
     publish_statuses(read_table(spark, folder, "status_feed"), f"{root}/topic", f"{root}/quarantine")
     return read_folder(spark, f"{root}/topic").select(
@@ -78,6 +80,7 @@ def land_posts(posts: DataFrame, path: str) -> None:
 
 
 def land_decoded_posts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the land job twice (the rerun replaces) and return the landed rows."""
     path = f"{run_folder(spark, 'landed')}/posts"
     land_posts(landed_posts(spark, folder), path)
     land_posts(landed_posts(spark, folder), path)  # a rerun replaces the first run's rows
@@ -171,6 +174,7 @@ def predict_job(spark: SparkSession, model_path: str, probes: DataFrame, table_p
 
 
 def sentiment_predict_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the full-corpus model, then run the predict job over the probe texts."""
     root = run_folder(spark, "predict")
     sentiment.save_model(trained_model(spark, folder), f"{root}/model")
     return predict_job(spark, f"{root}/model", read_table(spark, folder, "probe_texts"), f"{root}/sentiment_predictions")
@@ -195,6 +199,7 @@ def model_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each stage of the report and training jobs."""
     raw = read_table(spark, folder, "sentiment_corpus")
     clean = clean_rows(spark, folder)
     sample = corpus.capped_sample(clean)

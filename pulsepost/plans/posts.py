@@ -111,10 +111,12 @@ def landed_posts_table(
 
 
 def english_window_counts(spark: SparkSession, folder: str, size: str = "1 minute") -> DataFrame:
+    """English posts per one-minute (or ``size``) event-time window."""
     return windows.window_counts(timed_posts(spark, folder, ("en",), ["lang"]), size)
 
 
 def all_language_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per one-minute window and language, every language kept."""
     return windows.window_counts(timed_posts(spark, folder, None, ["lang"]))
 
 
@@ -123,14 +125,17 @@ def _with_length(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def english_post_lengths(spark: SparkSession, folder: str, size: str = "1 minute") -> DataFrame:
+    """Mean English content length per window and user, with the post counts behind it."""
     return windows.window_post_lengths(_with_length(spark, folder, "username"), size, length_col="content_len")
 
 
 def english_window_avg_length(spark: SparkSession, folder: str, size: str = "1 minute") -> DataFrame:
+    """Mean English content length per window and user."""
     return english_post_lengths(spark, folder, size).drop("n_posts", "n_len")
 
 
 def english_daily_avg_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean English content length per user over one-day windows."""
     return english_window_avg_length(spark, folder, "1 day")
 
 
@@ -143,22 +148,27 @@ def daily_english_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Active minutes per day and language of the English count series."""
     return reports.daily_by_language(english_window_counts(spark, folder))
 
 
 def daily_post_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active minutes and posts per day and language, all languages."""
     return reports.daily_post_counts(all_language_window_counts(spark, folder))
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Window rows per day of the English count series."""
     return reports.daily_totals(english_window_counts(spark, folder))
 
 
 def days_covered(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of days with English posts."""
     return reports.days_covered(english_window_counts(spark, folder))
 
 
 def length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of per-window mean lengths and the number of (window, user) rows."""
     return reports.length_stats(english_window_avg_length(spark, folder))
 
 
@@ -172,14 +182,17 @@ def weighted_length_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_lengths(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k (window, user) rows with the longest mean English post."""
     return reports.top_lengths(english_window_avg_length(spark, folder), k)
 
 
 def active_users(spark: SparkSession, folder: str, more_than: int = 3) -> DataFrame:
+    """Users active in more than ``more_than`` one-minute windows, busiest first."""
     return reports.active_users(english_window_avg_length(spark, folder), more_than)
 
 
 def active_users_posts(spark: SparkSession, folder: str, more_than: int = 3) -> DataFrame:
+    """Active users with their active minutes and English posts."""
     return reports.active_users_posts(english_post_lengths(spark, folder), more_than)
 
 
@@ -187,12 +200,15 @@ def active_users_posts(spark: SparkSession, folder: str, more_than: int = 3) ->
 
 
 def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct English posters per day."""
     return approx.approx_daily_users(timed_posts(spark, folder, ("en",), ["username"]))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and approximate median and 90th-percentile length per day, English posts."""
     return approx.approx_length_quantiles(_with_length(spark, folder), length_col="content_len")
 
 
 def approx_top_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most active English posters."""
     return approx.top_posters(timed_posts(spark, folder, ("en",), ["username"]))
