@@ -53,8 +53,8 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def super_min_hash(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """One row of SLOTS values for each set of shingles; a set without any keeps the largest value throughout."""
     sets = len(begin) - 1
-    least = np.full((sets, SLOTS), np.iinfo(np.uint64).max)
-    flat = least.reshape(-1)
+    flat = np.full(sets * SLOTS, np.iinfo(np.uint64).max)
+    least = flat.reshape(sets, SLOTS)
     of = np.repeat(np.arange(sets), np.diff(begin))
     slots = np.uint64(SLOTS)
     slot = (mix(shingles, 1) % slots).astype(np.int64)
