@@ -193,3 +193,14 @@ def near_copies(documents: DataFrame) -> DataFrame:
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), (F.coalesce("least", "doc_id") == F.col("doc_id")).alias("kept"))
     )
+
+
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without near copies: of each group the document with the smallest id.
+
+    One row stays of those that share an id; rows without an id all stay.
+    """
+    copies = stored(near_copies(documents).where("NOT kept").select("doc_id"), "copies")
+    repeated = stored(documents.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated")
+    kept = documents.join(copies, "doc_id", "left_anti")
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)

@@ -183,3 +183,14 @@ def scored(statistics: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.record_batch({"doc_id": rows.column("doc_id"), "score": model.scores(_matrix(rows.column("statistics")))})
 
     return statistics.select("doc_id", "statistics").mapInArrow(score, "doc_id long, score double")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The rows of ``documents`` whose quality scores at least ``least``, learned from ``labels``."""
+    model = fitted(measured(documents), labels)
+
+    def good(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks(batches):
+            yield rows.filter(pa.array(model.scores(text_statistics(rows.column("text"))) >= least))
+
+    return documents.mapInArrow(good, documents.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsepost.llm import near_copies, quality, source_mix
+from pulsepost.llm import near_copies, personal_data, quality, source_mix, template_leaks
 from pulsepost.sources.tables import read_table
 
 #: The least score of a document of good quality.
@@ -34,3 +34,17 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is taken for a mix of 1.5 times the corpus, its sources weighing 5, 2, 1 in turn."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     return source_mix.source_mix(documents).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that give away benchmark items, as they stand or with other numbers, names or units."""
+    return template_leaks.template_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document, with counts by kind and a digest of the spans found by rule."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    ruled = F.filter("spans", lambda s: s.kind.isin(*personal_data.RULED))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = (F.size(F.filter(F.col("spans.kind"), lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.RULED)
+    return found.select("doc_id", *counts, F.sha2(joined(ruled), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
