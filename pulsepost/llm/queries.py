@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsepost.llm import near_copies, personal_data, quality, source_mix, template_leaks
+from pulsepost.llm import licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, vector_search
 from pulsepost.sources.tables import read_table
 
 #: The least score of a document of good quality.
@@ -48,3 +48,21 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     counts = (F.size(F.filter(F.col("spans.kind"), lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.RULED)
     return found.select("doc_id", *counts, F.sha2(joined(ruled), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+    finite = F.expr("NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = float('inf'))")
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("point"))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document, by family."""
+    return licenses.license_notices(read_table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of those that stay."""
+    kept = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
