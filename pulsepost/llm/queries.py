@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsepost.llm import licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, vector_search
+from pulsepost.llm import language_model, licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, vector_search
 from pulsepost.sources.tables import read_table
 
 #: The least score of a document of good quality.
@@ -66,3 +66,10 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of those that stay."""
     kept = repeats.without_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by a word-pair model and by single words, learned from four folds of five."""
+    held_out = F.coalesce(fold(5) == 1, F.lit(False))
+    scores = language_model.katz_scores(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
