@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         from pulsepost.sources.topic import read_topic_files
         from pulsepost.streaming.jobs import Sink, run_aggregates
 
-        records = read_topic_files(spark, a.topic)
+        records = read_topic_files(spark, a.topic, position=f"{a.checkpoints}/first_start")
         run_aggregates(spark, records, Sink(path=a.counts), Sink(path=a.lengths), a.checkpoints)
     spark.stop()
 

@@ -53,7 +53,8 @@ def format_utc_created_at(ts) -> Column:
     micros = F.unix_micros(t)
     seconds = F.floor(micros / F.lit(1_000_000))
     frac = micros - seconds * F.lit(1_000_000)
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
+    # Without a zone there are no clock changes to step over.
+    utc_wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
     wall = F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss")
     return F.when(
         t.isNotNull(),

@@ -51,15 +51,6 @@ def vocabulary(docs: DataFrame, col: str = "filtered_words", vocab_size: int = 1
     return top.withColumn("term_index", (F.row_number().over(rank) - 1).cast("int"))
 
 
-# A vocabulary of up to this many terms (a few MB of strings) is broadcast to
-# every task; a larger one is joined with a shuffle instead.
-BROADCAST_TERMS = 200_000
-
-
-def _vocab_side(vocab: DataFrame, vocab_size: int) -> DataFrame:
-    return F.broadcast(vocab) if vocab_size <= BROADCAST_TERMS else vocab
-
-
 def idf_weights(docs: DataFrame, vocab: DataFrame, col: str = "filtered_words", vocab_size: int = 10_000) -> DataFrame:
     """term, doc_freq and idf = ln((N + 1) / (doc_freq + 1)) over ``docs``.
 
@@ -69,7 +60,7 @@ def idf_weights(docs: DataFrame, vocab: DataFrame, col: str = "filtered_words",
     """
     n_docs = docs.count()
     present = docs.select(F.explode(F.array_distinct(col)).alias("term"))
-    freq = present.join(_vocab_side(vocab.select("term"), vocab_size), "term").groupBy("term").agg(
+    freq = present.join(vocab.select("term"), "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq")
     )
     return (
@@ -89,6 +80,6 @@ def tf_idf_rows(
     """One row per (document, vocabulary term present): tf and weight = tf * idf, unnormalised."""
     terms = docs.select(id_col, F.explode(col).alias("term"))
     tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-    return tf.join(_vocab_side(idf.select("term", "idf"), vocab_size), "term").select(
+    return tf.join(idf.select("term", "idf"), "term").select(
         id_col, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )

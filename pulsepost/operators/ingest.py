@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsepost.functions.payload import payload_problem, payload_text
+from pulsepost.functions.payload import one_object, payload_problem, payload_text
 from pulsepost.functions.time import format_utc_created_at, parse_event_time, utc_date
-from pulsepost.schemas import MESSAGE, POST, RECORD_KEY, STRICT_JSON
+from pulsepost.schemas import MESSAGE, POST, RECORD_KEY, STATUS
 
 MESSAGE_FIELDS = [f.name for f in MESSAGE.fields]
 
@@ -50,8 +50,18 @@ def decode_posts(
     payload is parsed once instead of once per filter reference.
     """
     keep = _record_key(records) + [c for c in carry if c not in RECORD_KEY]
-    data = F.from_json(payload_text(value_col), schema, STRICT_JSON)
-    return records.select(*keep, F.inline(F.array(data)))
+    return _parsed(records.select(*keep, payload_text(value_col).alias("_text")), schema).select(*keep, *schema.names)
+
+
+def _parsed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Replace ``_text`` by the fields of its JSON object and ``parsed``; all NULL and false if it isn't exactly one."""
+    others = [c for c in rows.columns if c != "_text"]
+    found = _materialise(rows, _found=one_object(F.col("_text"), schema))
+    sound = (F.size("_found") == 2) & (F.get("_found", F.lit(1))["_end"] == 1) & F.get("_found", F.lit(0)).isNotNull()
+    # An object of unknown keys only is an object too, but a plain value is not.
+    sound = F.coalesce(sound & F.col("_text").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    first = F.get("_found", F.lit(0))
+    return found.select(*others, F.inline(F.array(F.struct(sound.alias("parsed"), *[F.when(sound, first[n]).alias(n) for n in schema.names]))))
 
 
 def with_event_time(posts: DataFrame, text_col: str = "created_at", out_col: str = "event_time") -> DataFrame:
@@ -89,38 +99,24 @@ def quarantine_records(records: DataFrame, value_col: str = "value") -> DataFram
 def flatten_statuses(statuses: DataFrame, json_col: str = "status_json", keep: Sequence[str] = ()) -> DataFrame:
     """Raw timeline statuses to the five fields of a post message.
 
-    The status is parsed once into a VARIANT and each field is read with the
-    type the status schema declares. ``lang`` is 'unknown' only when the
-    ``language`` key is absent; an explicit null stays NULL. ``created_at``
-    is re-rendered in UTC the way the publisher prints a time. Hashtags keep
-    their order, case and repeats. A status that is not one JSON object gives
-    NULL in all five fields and ``parsed = false``.
+    The status is parsed once under the status schema. ``lang`` is 'unknown' only
+    when the ``language`` key is absent; an explicit null stays NULL.
+    ``created_at`` is re-rendered in UTC the way the publisher prints a time.
+    Hashtags keep their order, case and repeats. A status that is not one JSON
+    object gives NULL in all five fields and ``parsed = false``.
     """
     text = F.col(json_col)
-    parsed = _materialise(
-        statuses.select(*keep, *([] if json_col in keep else [text])),
-        _v=F.try_parse_json(text),
-        _object=text.rlike(r"^[ \t\n\r]*\{"),
-    )
-    v = F.col("_v")
-
-    def get(path: str, typ: str = "string") -> Column:
-        return F.try_variant_get(v, path, typ)
-
-    fields = _materialise(
-        parsed.select(*keep, (v.isNotNull() & F.col("_object")).alias("parsed"), "_v"),
-        _time=parse_event_time(get("$.created_at")),
-    )
-    tags = get("$.tags", "array<struct<name string>>")
+    rows = statuses.select(F.struct(*keep).alias("_kept") if keep else F.lit(None).alias("_kept"), text.alias("_text"), F.array_contains(F.json_object_keys(text), "language").alias("_has_language"))
+    parsed = _materialise(_parsed(rows, STATUS), _time=parse_event_time("created_at"))
     values = {
-        "username": get("$.account.username"),
-        "content": get("$.content"),
-        "lang": F.when(get("$.language", "variant").isNotNull(), get("$.language")).otherwise(F.lit("unknown")),
+        "username": F.col("account.username"),
+        "content": F.col("content"),
+        "lang": F.when(F.col("language").isNotNull() | F.col("_has_language"), F.col("language")).otherwise(F.lit("unknown")),
         "created_at": format_utc_created_at("_time"),
-        "hashtags": tags.getField("name"),
+        "hashtags": F.col("tags.name"),
     }
-    return fields.select(
-        *keep,
+    return parsed.select(
+        *[F.col("_kept")[c].alias(c) for c in keep],
         "parsed",
         *[F.when(F.col("parsed"), c).alias(name) for name, c in values.items()],
     )

@@ -95,7 +95,7 @@ def probe_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
 _MODELS: dict[tuple, PipelineModel] = {}
 
 
-def trained_model(spark: SparkSession, folder: str, fraction: float = 1.0, cap: int = 100_000) -> PipelineModel:
+def trained_model(spark: SparkSession, folder: str, fraction: float = 1.0, cap: int | None = 100_000) -> PipelineModel:
     """The classifier fitted on the training side of the (sampled) cleaned corpus.
 
     Fitted models are remembered per session, folder and parameters, so the

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from pulsepost.functions.text import sentiment_name
 from pulsepost.operators import corpus, reports, sentiment
-from pulsepost.operators.ingest import encode_posts, flatten_statuses
+from pulsepost.operators.ingest import decode_posts, encode_posts, flatten_statuses
 from pulsepost.plans.corpus import clean_rows, prepare, trained_model
-from pulsepost.plans.posts import active_users, english_window_avg_length, english_window_counts, landed_posts
+from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts
+from pulsepost.schemas import MESSAGE
 from pulsepost.session import run_folder, shared_root
 from pulsepost.sources.csv import read_labelled_csv
 from pulsepost.sources.folders import append_folder, read_folder, replace_folder
@@ -41,7 +42,20 @@ def encoded_updates(spark: SparkSession, folder: str) -> DataFrame:
     return encode_posts(flat.filter("parsed"), keep=["event_seq"])
 
 
-def publish_statuses(statuses: DataFrame, topic_path: str, quarantine_path: str) -> None:
+def topic_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages as unkeyed records of one topic partition; the unique event_seq serves as the offset."""
+    return messages.select(
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("event_seq").alias("offset"),
+        F.col("received_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+    )
+
+
+def publish_statuses(statuses: DataFrame, topic_path: str, quarantine_path: str, topic: str = "toot_stream") -> None:
     """Flatten and encode update events; append one unkeyed record each to the topic.
 
     Updates whose status is not one JSON object go to the quarantine with
@@ -49,23 +63,27 @@ def publish_statuses(statuses: DataFrame, topic_path: str, quarantine_path: str)
     standing in for the topic; use :func:`pulsepost.sources.topic.write_topic`
     for Kafka.
     """
-    flat = flatten_statuses(updates(statuses), keep=["event_seq", "status_json"]).persist()
+    flat = flatten_statuses(updates(statuses), keep=["event_seq", "received_at", "status_json"]).persist()
     try:
         good = flat.filter("parsed")
-        published = encode_posts(good, keep=["event_seq", "username", "content", "lang", "created_at", "hashtags"])
-        append_folder(published.withColumn("key", F.lit(None).cast("binary")), topic_path)
+        published = encode_posts(good, keep=["event_seq", "received_at"])
+        append_folder(topic_records(published, topic), topic_path)
         replace_folder(flat.filter(~F.col("parsed")).select("event_seq", "status_json"), quarantine_path)
     finally:
         flat.unpersist()
 
 
+def published_messages(records: DataFrame) -> DataFrame:
+    """The messages of published records, decoded, by the event they came from."""
+    decoded = decode_posts(records, MESSAGE, carry=["value"])
+    return decoded.select(F.col("offset").alias("event_seq"), *MESSAGE.names, "value")
+
+
 def publish_statuses_query(spark: SparkSession, folder: str) -> DataFrame:
     """Run the publish job over a folder's statuses and return the published records."""
     root = run_folder(spark, "publish")
     publish_statuses(read_table(spark, folder, "status_feed"), f"{root}/topic", f"{root}/quarantine")
-    return read_folder(spark, f"{root}/topic").select(
-        "event_seq", "username", "content", "lang", "created_at", "hashtags", "value"
-    )
+    return published_messages(read_folder(spark, f"{root}/topic"))
 
 
 # Land ------------------------------------------------------------------------
@@ -76,24 +94,31 @@ def land_posts(posts: DataFrame, path: str) -> None:
 
     Rows without a date go to Spark's default partition and read back as NULL.
     """
-    replace_folder(posts, path, partition_by=["event_date"])
+    # Each date goes to as many tasks as its size asks for, so files stay few and large.
+    replace_folder(posts.hint("rebalance", "event_date"), path, partition_by=["event_date"])
 
 
 def land_decoded_posts_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the land job twice (the rerun replaces) and return the landed rows."""
+    """Run the land job and return the landed rows."""
     path = f"{run_folder(spark, 'landed')}/posts"
     land_posts(landed_posts(spark, folder), path)
-    land_posts(landed_posts(spark, folder), path)  # a rerun replaces the first run's rows
     return read_folder(spark, path).select(
         "partition", "offset", "username", "content", "lang", "created_at", "event_time", "event_date"
     )
 
 
+def quarantine_messages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Set undecodable topic records aside in a table of their own and return it."""
+    path = f"{run_folder(spark, 'quarantine')}/messages"
+    replace_folder(bad_messages(spark, folder), path)
+    return read_folder(spark, path)
+
+
 # Reports ---------------------------------------------------------------------
 
 
 def batch_reports(counts: DataFrame, lengths: DataFrame, output_root: str, more_than: int = 3, k: int = 10) -> dict[str, DataFrame]:
-    """Build every report from one snapshot of both series and replace the two report tables.
+    """Build every report from one snapshot of both series and replace its table.
 
     The series are deduplicated on read (a replayed micro-batch appends the
     same rows again) and checkpointed once into the shared folder, so all
@@ -112,8 +137,8 @@ def batch_reports(counts: DataFrame, lengths: DataFrame, output_root: str, more_
         "days_covered": reports.days_covered(counts),
         "top_lengths": reports.top_lengths(lengths, k),
     }
-    replace_folder(out["batch_user_activity"], f"{output_root}/batch_user_activity")
-    replace_folder(out["batch_daily_stats"], f"{output_root}/batch_daily_stats")
+    for name, report in out.items():
+        replace_folder(report, f"{output_root}/{name}")
     return out
 
 
@@ -183,7 +208,7 @@ def sentiment_predict_query(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted model over an earlier save, load it, and score the probes with both."""
     root = run_folder(spark, "roundtrip")
-    model = trained_model(spark, folder)
+    model = trained_model(spark, folder, cap=None)
     path = f"{root}/model"
     sentiment.save_model(model, path)
     sentiment.save_model(model, path)

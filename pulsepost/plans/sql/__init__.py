@@ -13,16 +13,19 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text()
 
 
-def english_stop_words() -> list[str]:
-    """Spark's default English stop list, read from the MLlib jar (no JVM needed)."""
+def english_stop_words() -> list[str] | None:
+    """Spark's default English stop list, read from the MLlib jar (no JVM needed); None where there is no such jar."""
     import glob
     import os
     import zipfile
 
     import pyspark
 
-    jar = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))[0]
-    with zipfile.ZipFile(jar) as z:
+    homes = (os.path.dirname(pyspark.__file__), os.environ.get("SPARK_HOME", ""))
+    jars = [jar for home in homes for jar in glob.glob(os.path.join(home, "jars", "spark-mllib_*.jar"))]
+    if not jars:
+        return None
+    with zipfile.ZipFile(jars[0]) as z:
         return z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split()
 
 
@@ -30,7 +33,8 @@ def _sql_list(words: list[str]) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 
 
-def reference_sql(name: str) -> str:
+def reference_sql(name: str) -> str | None:
+    """The SQL of a query; None for text features where Spark's stop words can't be read."""
     body = _text(f"{name}.sql")
     if body.lstrip().startswith("WITH"):
         return body
@@ -39,7 +43,10 @@ def reference_sql(name: str) -> str:
         corpus = corpus[corpus.index("WITH") + len("WITH") :]
         return _text("_posts.sql") + "," + corpus + body
     if name in FEATURE_QUERIES:
-        stop = _sql_list(english_stop_words())
+        words = english_stop_words()
+        if words is None:
+            return None
+        stop = _sql_list(words)
         return (_text("_features.sql") + body).replace("{stop_words}", stop)
     prefix_name = "_corpus.sql" if name in CORPUS_QUERIES else "_posts.sql"
     return _text(prefix_name) + body

@@ -25,7 +25,6 @@ def read_table(
     so rows outside the bounds are still read, each exactly once.
     """
     props = dict(properties)
-    props.setdefault("pushDownPredicate", "false")
     if partition_column is None:
         return spark.read.jdbc(url=url, table=table, properties=props)
     return spark.read.jdbc(

@@ -9,7 +9,7 @@ holds it twice.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +46,19 @@ def read_topic_files(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
-    starting: str = "earliest",
+    starting: str = "latest",
+    position: str | None = None,
 ) -> DataFrame:
     """Stream landed topic records from a folder of Parquet files.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
     micro-batch. ``starting='latest'`` keeps only records of files modified
-    after the query is defined, like a topic subscription from the latest
-    offset (older files are listed and skipped by their modification time).
-    The folder's progress is tracked in the query's checkpoint.
+    after the first start, like a topic subscription from the latest offset.
+    ``position`` names a folder that keeps the time of that start: give the
+    same one at every restart, beside the query's checkpoint, so that files
+    which arrive while the query is stopped are still read. Records come as they
+    were delivered; remove copies with :func:`distinct_records` when reading the
+    table that the stream writes.
     """
     reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
     if max_files_per_trigger:
@@ -63,13 +67,26 @@ def read_topic_files(
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
     records = reader.load(path)
     if starting == "latest":
-        since = F.lit(datetime.now(timezone.utc))
+        since = F.timestamp_micros(F.lit(_first_start(spark, position)))
         records = records.filter(F.col("_metadata.file_modification_time") > since).select(
             *[f.name for f in TOPIC_RECORD.fields]
         )
     return records
 
 
+def _first_start(spark: SparkSession, position: str | None) -> int:
+    """Microseconds since 1970 of the first start recorded under ``position``, which is now if there is none."""
+    now = time.time_ns() // 1000
+    if position is None:
+        return now
+    folder = spark._jvm.org.apache.hadoop.fs.Path(position)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{position}/_SUCCESS")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        spark.range(1).select(F.lit(now).alias("started")).write.mode("overwrite").parquet(position)
+        return now
+    return spark.read.parquet(position).first().started
+
+
 def write_topic(df: DataFrame, servers: str, topic: str) -> None:
     """Publish a ``value`` column to a Kafka topic, one unkeyed record per row."""
     df.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers).option(

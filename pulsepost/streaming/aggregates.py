@@ -16,8 +16,10 @@ previous one when a query may hold several stateful operators. Each query
 here holds exactly one (the aggregate), and is started with
 ``spark.sql.streaming.statefulOperator.allowMultiple=false`` so lateness is
 judged against the previous batch's watermark, as stated above. For the same
-reason, duplicate deliveries are removed inside the aggregate, by collecting
-the set of record keys per window, rather than by a separate dedupe operator.
+reason, duplicate deliveries are removed inside the aggregate: each record is a
+group of its own, with a small state row, and :func:`closed_totals` adds up the
+records of the windows that a micro-batch closes. All records of a window leave
+the state together, so the totals of a batch are final.
 """
 
 from __future__ import annotations
@@ -41,12 +43,16 @@ def stream_posts(records: DataFrame, langs: Sequence[str] | None = ("en",), colu
     return posts.select("topic", "partition", "offset", "event_time", *columns)
 
 
-def _record_id() -> F.Column:
-    return F.struct("topic", "partition", "offset")
+RECORD = ("topic", "partition", "offset")
 
 
-def _shape(df: DataFrame, key: str, measures) -> DataFrame:
-    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, *measures)
+def _shape(df: DataFrame, *columns: str) -> DataFrame:
+    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *columns)
+
+
+def _grouped(posts: DataFrame, size: str, delay: str, key: str, dedupe: bool):
+    record = RECORD if dedupe else ()
+    return posts.withWatermark("event_time", delay).groupBy(F.window("event_time", size).alias("window"), named_key(key), *record)
 
 
 def stream_window_counts(
@@ -54,19 +60,13 @@ def stream_window_counts(
 ) -> DataFrame:
     """Closed-window post counts per (window, key); emitted once per window.
 
-    With ``dedupe`` the state of an open window holds its record keys, so a
-    record delivered twice counts once; the state is bounded by the posts of
-    the windows still open (the watermark delay). A Kafka subscription hands
-    each offset to a query once, so pass ``dedupe=False`` there and the state
-    is a single count per window.
+    With ``dedupe`` the rows are the distinct records of the closed windows, which
+    :func:`closed_totals` counts; :func:`pulsepost.streaming.queries.start_aggregate`
+    does so for each micro-batch. A Kafka subscription hands each offset to a query
+    once, so pass ``dedupe=False`` there and the state is a single count per window.
     """
-    grouped = posts.withWatermark("event_time", delay).groupBy(
-        F.window("event_time", size).alias("window"), named_key(key)
-    )
-    if not dedupe:
-        return _shape(grouped.agg(F.count(F.lit(1)).alias("count")), key, ["count"])
-    agg = grouped.agg(F.collect_set(_record_id()).alias("_ids"))
-    return _shape(agg, key, [F.size("_ids").cast("bigint").alias("count")])
+    agg = _grouped(posts, size, delay, key, dedupe).agg(F.count(F.lit(1)).alias("count"))
+    return _shape(agg, key, *RECORD) if dedupe else _shape(agg, key, "count")
 
 
 def stream_window_post_lengths(
@@ -76,34 +76,23 @@ def stream_window_post_lengths(
 
     ``dedupe`` as in :func:`stream_window_counts`.
     """
-    grouped = posts.withWatermark("event_time", delay).groupBy(
-        F.window("event_time", size).alias("window"), named_key(key)
-    )
     length = code_points("content")
-    if not dedupe:
-        agg = grouped.agg(
-            F.avg(length).alias("avg_len"),
-            F.count(F.lit(1)).alias("n_posts"),
-            F.count(length).alias("n_len"),
-        )
-        return _shape(agg, key, ["avg_len", "n_posts", "n_len"])
-    item = F.struct("topic", "partition", "offset", length.alias("len"))
-    agg = grouped.agg(F.collect_set(item).alias("_items"))
-    lens = F.filter(F.transform("_items", lambda x: x["len"]), lambda v: v.isNotNull())
-    total = F.aggregate(lens, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-    n_len = F.size(lens)
-    return _shape(
-        agg,
-        key,
-        [
-            F.when(n_len > 0, total / n_len).cast("double").alias("avg_len"),
-            F.size("_items").cast("bigint").alias("n_posts"),
-            n_len.cast("bigint").alias("n_len"),
-        ],
-    )
+    grouped = _grouped(posts, size, delay, key, dedupe)
+    if dedupe:
+        return _shape(grouped.agg(F.max(length).alias("len")), key, *RECORD, "len")
+    agg = grouped.agg(F.avg(length).alias("avg_len"), F.count(F.lit(1)).alias("n_posts"), F.count(length).alias("n_len"))
+    return _shape(agg, key, "avg_len", "n_posts", "n_len")
+
+
+def closed_totals(records: DataFrame) -> DataFrame:
+    """Add up the records of closed windows to the columns of the stored series."""
+    key = next(c for c in records.columns if c not in ("window_start", "window_end", "len", *RECORD))
+    total = F.avg("len").alias("avg_len") if "len" in records.columns else F.count(F.lit(1)).alias("count")
+    return records.groupBy("window_start", "window_end", key).agg(total)
 
 
 def stream_window_avg_length(
     posts: DataFrame, size: str = "1 minute", delay: str = "1 minute", dedupe: bool = True
 ) -> DataFrame:
+    """Closed-window mean content length per user, as :func:`stream_window_post_lengths` without its counts."""
     return stream_window_post_lengths(posts, size, delay, dedupe=dedupe).drop("n_posts", "n_len")

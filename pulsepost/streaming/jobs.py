@@ -117,33 +117,20 @@ def run_aggregates(
     await_all(spark, start_aggregates(records, counts, lengths, checkpoint_root, **kw), drain=drain)
 
 
-def distinct_stream_records(records: DataFrame, delay: str = "1 hour", dedupe: bool = True) -> DataFrame:
-    """Each (topic, partition, offset) once in a stream of landed record files.
-
-    Copies of a record carry the same broker time, so deduplicating within a
-    watermark on the broker timestamp needs state only for the last
-    ``delay``. A record whose broker time trails the newest one seen by more
-    than ``delay`` is treated as late and dropped, so ``delay`` must cover
-    how far out of broker-time order the files are landed. A Kafka
-    subscription hands each offset to a query once: pass ``dedupe=False``
-    and nothing is held or dropped.
-    """
-    if not dedupe:
-        return records
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-
-
 def inspect_topic(
     records: DataFrame,
     sink: Sink,
     checkpoint: str,
     available_now: bool = False,
     partitions: int | None = None,
-    dedupe: bool = True,
     conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Decode every record under the inspection schema and append it; no filter or window."""
-    rows = decode_posts(distinct_stream_records(records, dedupe=dedupe), schema=WIDE).drop("topic")
+    """Decode every record under the inspection schema and append it as delivered; no filter or window.
+
+    A record that was delivered twice is stored twice, so no record is ever held back or dropped
+    here. Readers keep one of each with :func:`pulsepost.sources.topic.distinct_records`.
+    """
+    rows = decode_posts(records, schema=WIDE).drop("topic")
     return start(
         rows,
         checkpoint,
@@ -161,12 +148,11 @@ def scan_topic(
     checkpoint: str,
     available_now: bool = False,
     partitions: int | None = None,
-    dedupe: bool = True,
     conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Land the distinct topic records unchanged."""
+    """Append the topic records as delivered; copies go on reading, as with :func:`inspect_topic`."""
     return start(
-        distinct_stream_records(records, dedupe=dedupe),
+        records,
         checkpoint,
         name="topic_scan",
         available_now=available_now,
@@ -176,9 +162,9 @@ def scan_topic(
     )
 
 
-def score_post_stream(records: DataFrame, model: PipelineModel, dedupe: bool = True) -> DataFrame:
-    """English posts with content, each record once, scored with ``model``; no watermark on event time."""
-    posts = filter_language(decode_posts(distinct_stream_records(records, dedupe=dedupe)))
+def score_post_stream(records: DataFrame, model: PipelineModel) -> DataFrame:
+    """English posts with content, as delivered, scored with ``model``; no watermark on event time."""
+    posts = filter_language(decode_posts(records))
     posts = posts.filter(F.col("content").isNotNull())
     posts = with_event_time(posts.select("partition", "offset", "username", "content", "created_at"))
     scored = score(model, posts, "content", clean=True)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsepost.streaming.aggregates import SINGLE_WATERMARK
+from pulsepost.streaming.aggregates import SINGLE_WATERMARK, closed_totals
 
 
 def start(
@@ -68,7 +68,25 @@ def start(
 
 
 def start_aggregate(df: DataFrame, checkpoint: str, **kw) -> StreamingQuery:
-    """Start a windowed aggregate with previous-batch lateness (see :mod:`aggregates`)."""
+    """Start a windowed aggregate with previous-batch lateness (see :mod:`aggregates`).
+
+    An aggregate that keeps single records is totalled in each micro-batch before
+    it is written. A Parquet sink then gets one folder for each batch, which a
+    replay of the batch overwrites.
+    """
+    if "offset" in df.columns:
+        path, writer = kw.pop("path", None), kw.pop("batch_writer", None)
+
+        def write_totals(batch: DataFrame, epoch_id: int) -> None:
+            totals = closed_totals(batch)
+            if writer is not None:
+                writer(totals, epoch_id)
+            elif path == "console":
+                totals.show(truncate=False)
+            else:
+                totals.write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
+
+        kw["batch_writer"] = write_totals
     conf = dict(SINGLE_WATERMARK)
     conf.update(kw.pop("conf", None) or {})
     return start(df, checkpoint, conf=conf, **kw)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pulsepost.functions.time import parse_event_time
+from pulsepost.functions.time import format_utc_created_at, parse_event_time
 from pulsepost.operators.ingest import (
     decode_posts,
     encode_posts,
@@ -110,3 +110,24 @@ def test_encode_then_decode_round_trips(spark):
     got = sorted((tuple(r)[3:] for r in back.collect()), key=repr)
     want = sorted((tuple(r) for r in df.drop("id").collect()), key=repr)
     assert got == want
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Made-up payloads: text after the object, a second object, a repeated key.
+    payloads = ['{"username":"a"} junk', '{"username":"a"},{"username":"b"}', '{"username":"a","username":"b"}', '{"other":1}', '{"username":"a"}]', "5"]
+    rows = records(spark, payloads)
+    assert [r.username for r in decode_posts(rows).orderBy("offset").collect()][:2] == [None, None]
+    assert decode_posts(rows).where("offset = 2").first().username in ("a", "b")
+    assert {r.offset: r.reason for r in quarantine_records(rows).collect()} == {0: "not_json", 1: "not_json", 4: "not_json", 5: "not_object"}
+    statuses = rows.select("offset", F.col("value").cast("string").alias("status_json"))
+    assert [r.parsed for r in flatten_statuses(statuses, keep=["offset"]).orderBy("offset").collect()] == [False, False, True, True, False, False]
+
+
+def test_created_at_text_across_a_clock_change(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        text = spark.range(1).select(format_utc_created_at(F.timestamp_micros(F.lit(1793514600000000)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert text == "2026-11-01 06:30:00+00:00"

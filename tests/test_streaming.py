@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from pulsepost.schemas import TOPIC_RECORD
-from pulsepost.sources.topic import read_topic_files
-from pulsepost.streaming.jobs import Sink, run_aggregates
+from pulsepost.plans.jobs import publish_statuses
+from pulsepost.sources.topic import distinct_records, read_topic_files
+from pulsepost.streaming.jobs import Sink, inspect_topic, run_aggregates, scan_topic
 from pulsepost.streaming.late import read_late_rows
 
 # Made-up English posts on 2024-01-01; each inner list is one micro-batch.
@@ -38,7 +39,7 @@ def write_batches(spark, folder, batches, first_offset=0):
 
 
 def run(spark, root, late=True):
-    records = read_topic_files(spark, os.path.join(root, "in"), max_files_per_trigger=1)
+    records = read_topic_files(spark, os.path.join(root, "in"), max_files_per_trigger=1, starting="earliest")
     run_aggregates(
         spark,
         records,
@@ -128,7 +129,7 @@ def test_failed_write_fails_the_query_and_replays(spark, scratch):
         return write
 
     def run_once(writer):
-        records = read_topic_files(spark, os.path.join(scratch, "in"), max_files_per_trigger=1)
+        records = read_topic_files(spark, os.path.join(scratch, "in"), max_files_per_trigger=1, starting="earliest")
         counts = stream_window_counts(stream_posts(records, ("en",), ["lang"]))
         q = start_aggregate(counts, os.path.join(scratch, "ck"), batch_writer=writer, available_now=True, partitions=2)
         await_all(spark, [q], drain=True)
@@ -140,3 +141,56 @@ def test_failed_write_fails_the_query_and_replays(spark, scratch):
     got = sorted((r.window_start.strftime("%H:%M"), r["count"]) for r in dedupe_series(stored, "lang").collect())
     assert got == [("00:00", 2), ("00:01", 2), ("00:02", 1)]
     assert stored.count() >= len(got)
+
+
+def record_files(spark, folder, hours):
+    """One made-up record a file, whose broker times are ``hours``."""
+    os.makedirs(folder, exist_ok=True)
+    for hour in hours:
+        row = ("t", 0, hour, dt.datetime(2024, 1, 1, hour), 0, None, b'{"username":"u"}')
+        stage = os.path.join(folder, f"_stage{hour}")
+        spark.createDataFrame([row, row], TOPIC_RECORD).coalesce(1).write.parquet(stage)
+        part = next(f for f in os.listdir(stage) if f.endswith(".parquet"))
+        os.rename(os.path.join(stage, part), os.path.join(folder, f"r{hour}.parquet"))
+
+
+def scan(spark, scratch, **how):
+    records = read_topic_files(spark, os.path.join(scratch, "in"), max_files_per_trigger=1, **how)
+    scan_topic(records, Sink(path=os.path.join(scratch, "out")), os.path.join(scratch, "ck"), available_now=True).awaitTermination()
+    return sorted(r.offset for r in distinct_records(spark.read.parquet(os.path.join(scratch, "out"))).collect())
+
+
+def test_scan_keeps_records_hours_behind(spark, scratch):
+    record_files(spark, os.path.join(scratch, "in"), [9, 6, 10])
+    assert scan(spark, scratch, starting="earliest") == [6, 9, 10]
+
+
+def test_latest_reads_files_that_arrive_during_a_stop(spark, scratch):
+    import time
+
+    record_files(spark, os.path.join(scratch, "in"), [1])
+    time.sleep(1.1)
+    position = os.path.join(scratch, "first_start")
+    read_topic_files(spark, os.path.join(scratch, "in"), position=position)
+    time.sleep(1.1)
+    for hour, seen in ((2, [2]), (3, [2, 3])):
+        record_files(spark, os.path.join(scratch, "in"), [hour])
+        time.sleep(1.1)  # stopped, and started again with a later clock
+        assert scan(spark, scratch, position=position) == seen
+
+
+def test_published_statuses_read_back_from_the_topic(spark, scratch):
+    # Made-up statuses, one of them broken.
+    rows = [(k, dt.datetime(2024, 1, 1), "update", '{"content":"c"}' if k else "{") for k in range(4)]
+    statuses = spark.createDataFrame(rows, "event_seq long, received_at timestamp, event_type string, status_json string")
+    publish_statuses(statuses, os.path.join(scratch, "in"), os.path.join(scratch, "bad"))
+    assert scan(spark, scratch, starting="earliest") == [1, 2, 3]
+    assert [r.event_seq for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()] == [0]
+
+
+def test_console_sink_runs(spark, scratch):
+    record_files(spark, os.path.join(scratch, "in"), [1])
+    records = read_topic_files(spark, os.path.join(scratch, "in"), starting="earliest")
+    query = inspect_topic(records, Sink(path="console"), os.path.join(scratch, "ck"), available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
