@@ -30,6 +30,8 @@ BANDS, ROWS = 64, 6
 SLOTS = 389
 #: The most documents and shingles, on average, in one block of a comparison.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 400, 400_000
+#: Bits that mark candidates before their texts are shuffled: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +125,21 @@ def _compared(placed: DataFrame) -> DataFrame:
     return placed.groupBy("cluster", "task").applyInArrow(_links, "a long, b long")
 
 
+def _likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, and a few more.
+
+    The ids are marked in a bitmap of FILTER_BITS bits, whose size does not depend on
+    their number. So it can go to every task and keep most other texts out of the
+    shuffle of the join that follows. The fuller it is, the more texts pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    marked = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("marks"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring(F.col("marks"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = documents.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(marked), "bucket")
+    return placed.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(documents.columns)
+
+
 def _confirmed(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """Links of at least the similarity LEAST, enough to connect all that such links connect.
 
@@ -134,7 +151,7 @@ def _confirmed(candidates: DataFrame, documents: DataFrame) -> DataFrame:
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     members = stored(
-        documents.join(candidates.join(sizes, "cluster"), "doc_id").select(
+        _likely(documents, candidates).join(candidates.join(sizes, "cluster"), "doc_id").select(
             "doc_id", "text", "cluster", "blocks", F.expr("CAST(pmod(xxhash64(doc_id), blocks) AS INT)").alias("block")
         ),
         "candidates",
