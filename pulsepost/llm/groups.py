@@ -9,7 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsepost.llm.tables import partitions, stored
+from pulsepost.llm.tables import stored
+
+#: Links in a partition, on average: some 20 MB.
+LINKS = 1 << 20
 
 
 def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,14 +44,18 @@ def connected(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``least``, the smallest node it is connected with,
     for each node that has a link. Each pass joins up the links within every
     partition; what is left are links between the roots that partitions chose,
-    far fewer, which the next pass takes. No pass depends on how many links one
-    node has.
+    far fewer, which the next pass takes. Once LINKS or fewer are left, one
+    partition holds them all and settles the rest. No pass depends on how many
+    links one node has.
     """
     a, b = links.columns
     links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     passes: list[DataFrame] = []
+    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "links")
     while True:
-        forest = stored(links.repartition(partitions(links), "a", "b").mapInArrow(_forest, "node long, root long"), "forest")
+        # Neighbouring ids are often linked, so ranges of them join up most.
+        dealt = links.repartitionByRange(max(1, -(-links.count() // LINKS)), "a", "b")
+        forest = stored(dealt.mapInArrow(_forest, "node long, root long"), "forest")
         least = forest.groupBy("node").agg(F.min("root").alias("least"))
         passes.append(least)
         links = stored(forest.join(least, "node").where("root != least").select(F.col("root").alias("a"), F.col("least").alias("b")).distinct(), "roots")

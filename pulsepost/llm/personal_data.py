@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from pulsepost.llm.words import blocks
 
@@ -54,7 +54,9 @@ LABELERS = ("shape", "list", "cue", "other_cue", "variety")
 #: Most passes of expectation maximisation, and of the classifier's fit.
 PASSES = 50
 
-_SPANS = StructType.fromDDL("spans array<struct<kind:string,start:int,end:int>>")
+_SPANS = StructType().add(
+    "spans", ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()))
+)
 
 
 def _passes_luhn(digits: str) -> bool:
