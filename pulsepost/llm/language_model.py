@@ -31,6 +31,8 @@ from pulsepost.llm.words import Words, blocks, mix
 
 #: Counts up to this size are discounted.
 SMALL = 5
+#: Tokens counted at a time.
+TOKENS = 400_000
 #: Codes of the end of a text as a word, and of its beginning as a context.
 END, BEGIN = np.uint64(1), np.uint64(2)
 
@@ -74,7 +76,7 @@ def _occurrences(parts: int):
 
 def _sizes(counts: np.ndarray) -> np.ndarray:
     """A column for each size up to SMALL: 1 where the count has it."""
-    return (counts[:, None] == np.arange(1, SMALL + 1)).astype(np.int64)
+    return np.column_stack([counts == size for size in range(1, SMALL + 1)]).view(np.uint8)
 
 
 def _sums(group: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -82,47 +84,65 @@ def _sums(group: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(group, kind="stable")
     group = group[order]
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, int)
-    return group[first], *(np.add.reduceat(c[order], first, axis=0) if len(first) else c[:0] for c in columns)
+    return group[first], *(np.add.reduceat(c[order], first, axis=0, dtype=np.float64 if c.dtype.kind == "f" else np.int64) if len(first) else c[:0] for c in columns)
+
+
+def _counts(word: np.ndarray, context: np.ndarray, doc: np.ndarray, learns: np.ndarray) -> tuple[tuple, tuple, tuple, tuple]:
+    """Count some words and the pairs that end in them, from all their occurrences.
+
+    Gives what each document gathers from them, what each context learned, the
+    (context, document) of pairs that must back off, and how many words and pairs
+    have each small count.
+    """
+    order = np.lexsort((context, word))
+    word, context, doc, learns = word[order], context[order], doc[order], learns[order]
+    new_word = np.append(True, word[1:] != word[:-1])
+    new_pair = new_word | np.append(True, context[1:] != context[:-1])
+    first_word, first_pair = np.flatnonzero(new_word), np.flatnonzero(new_pair)
+    of_word = np.add.reduceat(learns.astype(np.int64), first_word)
+    of_pair = np.add.reduceat(learns.astype(np.int64), first_pair)
+    singles, pairs = of_word[np.cumsum(new_word) - 1], of_pair[np.cumsum(new_pair) - 1]
+
+    log = lambda x: np.log10(np.maximum(x, 1))
+    backs = pairs == 0
+    score = log(np.where(backs, singles, pairs)) - np.where(singles > 0, log(singles + 1), 0)
+    # Bytes are enough for one token's share; the sums are wide.
+    events = np.column_stack((np.ones(len(word), bool), singles > 0, backs, backs & (singles == 0))).view(np.uint8)
+    events = np.column_stack((events, _sizes(pairs), _sizes(np.where(backs, singles, 0))))
+    texts = _sums(doc, score, np.log10(singles + 0.5), events)
+
+    known = of_pair > 0
+    at = first_pair[known]
+    learned = _sums(context[at], singles[at], np.column_stack((_sizes(of_pair[known]), _sizes(singles[at]))))
+    tally = lambda counts: np.bincount(np.minimum(counts, SMALL + 2), minlength=SMALL + 3)[: SMALL + 2]
+    return texts, learned, (context[backs], doc[backs]), (np.array([learns.sum(), (of_word > 0).sum()]), tally(of_word), tally(of_pair))
 
 
 def _counted(parts: int):
-    """Count the words of a partition and the pairs that end in them.
+    """Count the words of a partition, some at a time to save memory.
 
-    Gives rows of three kinds: ``text`` (what each document gathered here),
-    ``context`` (dealt by context: learned pairs, and pairs that must back off)
-    and ``sizes`` (how many words and pairs have each small count).
+    Gives rows of four kinds: ``text``, ``learned`` and ``asked`` (both dealt by
+    context), and ``sizes``, as :func:`_counts` finds them.
     """
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = [x for rows in batches for x in rows.column("data").to_pylist()]
         if not packed:
             return
-        word, context, doc, learns = _unpacked(packed)
+        columns = _unpacked(packed)
         del packed
-        order = np.lexsort((context, word))
-        word, context, doc, learns = word[order], context[order], doc[order], learns[order]
-        new_word = np.append(True, word[1:] != word[:-1])
-        new_pair = new_word | np.append(True, context[1:] != context[:-1])
-        first_word, first_pair = np.flatnonzero(new_word), np.flatnonzero(new_pair)
-        of_word = np.add.reduceat(learns.astype(np.int64), first_word)
-        of_pair = np.add.reduceat(learns.astype(np.int64), first_pair)
-        singles, pairs = of_word[np.cumsum(new_word) - 1], of_pair[np.cumsum(new_pair) - 1]
-
-        log = lambda x: np.log10(np.maximum(x, 1))
-        backs = pairs == 0
-        score = log(np.where(backs, singles, pairs)) - np.where(singles > 0, log(singles + 1), 0)
-        whole = np.column_stack((np.ones_like(singles), singles > 0, backs, backs & (singles == 0), _sizes(pairs), _sizes(np.where(backs, singles, 0))))
-        found = [("text", 0, pickle.dumps(_sums(doc, score, np.log10(singles + 0.5), whole.astype(np.int64))))]
-
-        known = of_pair > 0
-        at = first_pair[known]
-        stats = np.column_stack((singles[at], _sizes(of_pair[known]), _sizes(singles[at])))
-        context_of, stats = _sums(context[at], stats)
-        learned = dict(_dealt((mix(context_of) % np.uint64(parts)).astype(np.int64), parts, context_of, stats))
-        asked = dict(_dealt((mix(context[backs]) % np.uint64(parts)).astype(np.int64), parts, context[backs], doc[backs]))
-        found += [("learned", k, data) for k, data in learned.items()] + [("asked", k, data) for k, data in asked.items()]
-        tally = lambda counts: np.bincount(np.minimum(counts, SMALL + 2), minlength=SMALL + 3)[: SMALL + 2]
-        found.append(("sizes", 0, pickle.dumps((np.array([learns.sum(), (of_word > 0).sum()]), tally(of_word), tally(of_pair)))))
+        turns = -(-len(columns[0]) // TOKENS)
+        turn = (mix(columns[0], 1) % np.uint64(turns)).astype(np.int32)
+        counts = [_counts(*(c[chosen] for c in columns)) for k in range(turns) if (chosen := turn == k).any()]
+        del columns, turn
+        joined = [[np.concatenate(column) for column in zip(*kind)] for kind in list(zip(*counts))[:3]]
+        sizes = tuple(sum(x) for x in zip(*(c[3] for c in counts)))
+        del counts
+        texts, learned, asked = _sums(*joined[0]), _sums(*joined[1]), joined[2]
+        del joined
+        found = [("text", 0, pickle.dumps(texts)), ("sizes", 0, pickle.dumps(sizes))]
+        for kind, rows in (("learned", learned), ("asked", asked)):
+            found += [(kind, k, data) for k, data in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
         kinds, part, data = zip(*found)
         yield pa.record_batch([pa.array(kinds), pa.array(part, pa.int32()), pa.array(data, pa.binary())], names=["kind", "part", "data"])
 
@@ -152,11 +172,11 @@ class Discounts:
     of_pair: np.ndarray
     unknown: float
 
-    def weights(self, stats: np.ndarray) -> np.ndarray:
-        """log10 of the back-off weight times the context's count plus 1, from sums over its learned pairs."""
+    def weights(self, seen: np.ndarray, small: np.ndarray) -> np.ndarray:
+        """log10 of the back-off weight times the context's count plus 1, from its learned pairs: the sum of their words' counts, and how many pairs and words have each small count."""
         r = np.arange(1, SMALL + 1)
-        left = 1 + stats[:, 1 : SMALL + 1] @ (r * (1 - self.of_pair))
-        seen = stats[:, 0] - stats[:, SMALL + 1 :] @ (r * (1 - self.of_word))
+        left = 1 + small[:, :SMALL] @ (r * (1 - self.of_pair))
+        seen = seen - small[:, SMALL:] @ (r * (1 - self.of_word))
         return np.log10(left / np.maximum(1 - seen / (self.tokens + 1), self.unknown / (self.tokens + 1)))
 
 
@@ -201,10 +221,10 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
             for kind, data in zip(rows.column("kind").to_pylist(), rows.column("data").to_pylist()):
                 (learned if kind == "learned" else asked).append(data)
         if learned and asked:
-            context, stats = _sums(*_unpacked(learned))
+            context, *stats = _sums(*_unpacked(learned))
             wanted, doc = _unpacked(asked)
             at = np.minimum(np.searchsorted(context, wanted), len(context) - 1)
-            doc, weight = _sums(doc, np.where(context[at] == wanted, model.weights(stats)[at], 0.0))
+            doc, weight = _sums(doc, np.where(context[at] == wanted, model.weights(*stats)[at], 0.0))
             yield pa.record_batch({"doc_id": doc, "score": weight})
 
     schema = "doc_id long, n_tokens long, n_known long, base double, score double"
