@@ -133,13 +133,15 @@ def _counted(parts: int):
         del packed
         turns = -(-len(columns[0]) // TOKENS)
         turn = (mix(columns[0], 1) % np.uint64(turns)).astype(np.int32)
-        counts = [_counts(*(c[chosen] for c in columns)) for k in range(turns) if (chosen := turn == k).any()]
-        del columns, turn
-        joined = [[np.concatenate(column) for column in zip(*kind)] for kind in list(zip(*counts))[:3]]
-        sizes = tuple(sum(x) for x in zip(*(c[3] for c in counts)))
-        del counts
-        texts, learned, asked = _sums(*joined[0]), _sums(*joined[1]), joined[2]
-        del joined
+        texts = learned = asked = sizes = None
+        for k in range(turns):
+            chosen = turn == k
+            if chosen.any():
+                some = _counts(*(c[chosen] for c in columns))
+                texts, learned = (new if old is None else _sums(*map(np.concatenate, zip(old, new))) for old, new in zip((texts, learned), some))
+                asked = some[2] if asked is None else tuple(map(np.concatenate, zip(asked, some[2])))
+                sizes = some[3] if sizes is None else tuple(a + b for a, b in zip(sizes, some[3]))
+        del columns, turn, some
         found = [("text", 0, pickle.dumps(texts)), ("sizes", 0, pickle.dumps(sizes))]
         for kind, rows in (("learned", learned), ("asked", asked)):
             found += [(kind, k, data) for k, data in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
