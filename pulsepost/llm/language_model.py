@@ -31,8 +31,8 @@ from pulsepost.llm.words import Words, blocks, mix
 
 #: Counts up to this size are discounted.
 SMALL = 5
-#: Tokens counted at a time.
-TOKENS = 400_000
+#: Slices of a partition's words, which are counted one after another.
+SLICES = 8
 #: Codes of the end of a text as a word, and of its beginning as a context.
 END, BEGIN = np.uint64(1), np.uint64(2)
 
@@ -65,11 +65,12 @@ def _occurrences(parts: int):
             context = np.append(BEGIN, word[:-1])
             context[context == END] = BEGIN
             text = np.repeat(np.arange(n), counts + 1)
-            part = (mix(word) % np.uint64(parts)).astype(np.int64)
+            part = (mix(word) % np.uint64(parts * SLICES)).astype(np.int64)
             order = np.lexsort((word, part))
             ids, learns = rows.column("doc_id").to_numpy(), rows.column("learns").to_numpy(zero_copy_only=False)
-            found = [(k, data) for k, data in _dealt(part[order], parts, word[order], context[order], ids[text[order]], learns[text[order]])]
-            yield pa.record_batch([pa.array([k for k, _ in found], pa.int32()), pa.array([d for _, d in found], pa.binary())], names=["part", "data"])
+            found = [(k, data) for k, data in _dealt(part[order], parts * SLICES, word[order], context[order], ids[text[order]], learns[text[order]])]
+            part, piece = (pa.array([f(k) for k, _ in found], pa.int32()) for f in (lambda k: k % parts, lambda k: k // parts))
+            yield pa.record_batch([part, piece, pa.array([d for _, d in found], pa.binary())], names=["part", "slice", "data"])
 
     return emit
 
@@ -126,22 +127,19 @@ def _counted(parts: int):
     """
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = [x for rows in batches for x in rows.column("data").to_pylist()]
+        packed: dict[int, list[bytes]] = {}
+        for rows in batches:
+            for piece, data in zip(rows.column("slice").to_pylist(), rows.column("data").to_pylist()):
+                packed.setdefault(piece, []).append(data)
         if not packed:
             return
-        columns = _unpacked(packed)
-        del packed
-        turns = -(-len(columns[0]) // TOKENS)
-        turn = (mix(columns[0], 1) % np.uint64(turns)).astype(np.int32)
         texts = learned = asked = sizes = None
-        for k in range(turns):
-            chosen = turn == k
-            if chosen.any():
-                some = _counts(*(c[chosen] for c in columns))
-                texts, learned = (new if old is None else _sums(*map(np.concatenate, zip(old, new))) for old, new in zip((texts, learned), some))
-                asked = some[2] if asked is None else tuple(map(np.concatenate, zip(asked, some[2])))
-                sizes = some[3] if sizes is None else tuple(a + b for a, b in zip(sizes, some[3]))
-        del columns, turn, some
+        while packed:
+            some = _counts(*_unpacked(packed.popitem()[1]))
+            texts, learned = (new if old is None else _sums(*map(np.concatenate, zip(old, new))) for old, new in zip((texts, learned), some))
+            asked = some[2] if asked is None else tuple(map(np.concatenate, zip(asked, some[2])))
+            sizes = some[3] if sizes is None else tuple(a + b for a, b in zip(sizes, some[3]))
+        del some
         found = [("text", 0, pickle.dumps(texts)), ("sizes", 0, pickle.dumps(sizes))]
         for kind, rows in (("learned", learned), ("asked", asked)):
             found += [(kind, k, data) for k, data in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
@@ -198,7 +196,7 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learns, F.lit(False)).alias("learns")
     ).where("doc_id IS NOT NULL")
-    dealt = texts.mapInArrow(_occurrences(parts), "part int, data binary").repartition(parts, "part")
+    dealt = texts.mapInArrow(_occurrences(parts), "part int, slice int, data binary").repartition(parts, "part")
     counted = stored(dealt.mapInArrow(_counted(parts), "kind string, part int, data binary"), "counts")
 
     totals, of_word, of_pair = np.zeros(2, np.int64), np.zeros(SMALL + 2, np.int64), np.zeros(SMALL + 2, np.int64)
