@@ -58,7 +58,9 @@ class Tree:
                     heapq.heappush(todo, (-bounds[child], child))
                 continue
             scores, ids = self.points[inside] @ query, self.ids[inside]
-            for at in np.flatnonzero((scores >= least) & (ids != own)):
+            able = np.flatnonzero((scores >= least) & (ids != own))
+            # Rows stand by id, so a stable order leaves ties to smaller ids.
+            for at in able[np.argsort(-scores[able], kind="stable")[:k]]:
                 entry = (scores[at], -ids[at])
                 if len(best) < k:
                     heapq.heappush(best, entry)
