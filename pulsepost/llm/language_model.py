@@ -8,8 +8,10 @@ context sum to 1. One more count is set aside in every context, so that contexts
 whose pairs are all frequent can back off too. Words that were never learned count
 as one, which gets what the discounts of single words leave over.
 
-All occurrences of a word meet in one partition, which counts the word and the
-pairs that end in it. What texts and contexts need from there depends on the
+Words are counted first. Then all occurrences of a pair meet in one partition, one
+row for each text that has it. Pairs that end in the same word go together, which
+gives the word's count, but for frequent words: their counts are few and go to all
+tasks, so their pairs spread. What texts and contexts need from there depends on the
 discounts only through how many counts of each small size took part. So one pass
 over the partitions stores those numbers, and discounts, weights and scores follow
 from the stored tables.
@@ -27,34 +29,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsepost.llm.tables import partitions, stored
-from pulsepost.llm.words import Words, blocks, mix
+from pulsepost.llm.words import BLOCK, Words, blocks, mix
 
 #: Counts up to this size are discounted.
 SMALL = 5
 #: Slices of a partition's words, which are counted one after another.
-SLICES = 8
+SLICES = 4
+#: Words with more than one in FREQUENT of all tokens count as frequent, so there are fewer than that.
+FREQUENT = 4096
 #: Codes of the end of a text as a word, and of its beginning as a context.
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 
-def _dealt(part: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The rows of ``columns`` for each partition, packed."""
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max()))) if numbers.size else numbers
+
+
+def _dealt(part: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """The rows of ``columns`` for each partition, in their order."""
     order = np.argsort(part, kind="stable")
     cut = np.searchsorted(part[order], np.arange(parts + 1))
     columns = tuple(c[order] for c in columns)
     for k in np.flatnonzero(np.diff(cut)):
-        yield int(k), pickle.dumps(tuple(np.ascontiguousarray(c[cut[k] : cut[k + 1]]) for c in columns))
+        yield int(k), tuple(c[cut[k] : cut[k + 1]] for c in columns)
 
 
 def _unpacked(rows: Iterable[bytes]) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*map(pickle.loads, rows))]
 
 
-def _occurrences(parts: int):
-    """Every word and end of a text with the word before it, dealt by word."""
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins in sorted columns."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(new)
+
+
+def _vocabulary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a block of texts has each word or end, and how many of these are learned."""
+    for rows in blocks(batches):
+        words, learns = Words(rows.column("text")), rows.column("learns").to_numpy(zero_copy_only=False)
+        word = np.append(words.codes(lower=True), np.full(len(learns), END))
+        word, n, learned = _sums(word, np.ones(len(word), bool), np.append(np.repeat(learns, words.counts()), learns))
+        yield pa.record_batch({"word": word.view(np.int64), "n": n.astype(np.int64), "learned": learned.astype(np.int64)})
+
+
+def _packed(word: np.ndarray, context: np.ndarray, doc: np.ndarray, learns: np.ndarray, times: np.ndarray) -> bytes:
+    first, least = _starts(word), doc.min()
+    repeats = _narrow(np.diff(np.append(first, len(word))))
+    return pickle.dumps((word[first], repeats, context, least, _narrow((doc - least).view(np.uint64)), learns, _narrow(times)))
+
+
+def _pairs_of(rows: Iterable[bytes]) -> list[np.ndarray]:
+    """What :func:`_packed` took, from several rows."""
+    found = []
+    for word, repeats, context, least, doc, learns, times in map(pickle.loads, rows):
+        found.append((np.repeat(word, repeats), context, doc.astype(np.int64) + least, learns, times))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _occurrences(parts: int, frequent: np.ndarray):
+    """Every word and end of a text with the word before it and how often the text has both, dealt by word, or by pair if the word is frequent."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in blocks(batches):
+        for rows in blocks(batches, most=BLOCK // 8):
             words = Words(rows.column("text"))
             n, counts = rows.num_rows, words.counts()
             ends = words.bounds[1:] + np.arange(n)
@@ -64,11 +105,15 @@ def _occurrences(parts: int):
             word[~is_end], word[is_end] = words.codes(lower=True), END
             context = np.append(BEGIN, word[:-1])
             context[context == END] = BEGIN
-            text = np.repeat(np.arange(n), counts + 1)
-            part = (mix(word) % np.uint64(parts * SLICES)).astype(np.int64)
-            order = np.lexsort((word, part))
+            text = np.repeat(np.arange(n, dtype=np.int32), counts + 1)
+            order = np.lexsort((text, context, word))
+            word, context, text = word[order], context[order], text[order]
+            first = _starts(word, context, text)
+            times = np.diff(np.append(first, len(word)))
+            word, context, text = word[first], context[first], text[first]
+            part = (mix(np.where(np.isin(word, frequent), word ^ mix(context), word)) % np.uint64(parts * SLICES)).astype(np.int32)
             ids, learns = rows.column("doc_id").to_numpy(), rows.column("learns").to_numpy(zero_copy_only=False)
-            found = [(k, data) for k, data in _dealt(part[order], parts * SLICES, word[order], context[order], ids[text[order]], learns[text[order]])]
+            found = [(k, _packed(*columns)) for k, columns in _dealt(part, parts * SLICES, word, context, ids[text], learns[text], times)]
             part, piece = (pa.array([f(k) for k, _ in found], pa.int32()) for f in (lambda k: k % parts, lambda k: k // parts))
             yield pa.record_batch([part, piece, pa.array([d for _, d in found], pa.binary())], names=["part", "slice", "data"])
 
@@ -84,43 +129,47 @@ def _sums(group: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct values of ``group`` and the sums of each column for them."""
     order = np.argsort(group, kind="stable")
     group = group[order]
-    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, int)
-    return group[first], *(np.add.reduceat(c[order], first, axis=0, dtype=np.float64 if c.dtype.kind == "f" else np.int64) if len(first) else c[:0] for c in columns)
+    first = _starts(group)
+    if not len(first):
+        return group, *columns
+    summed = (np.add.reduceat(c[order], first, axis=0, dtype=np.float64 if c.dtype.kind == "f" else np.int64) for c in columns)
+    return group[first], *(c if c.dtype.kind == "f" else _narrow(c) for c in summed)
 
 
-def _counts(word: np.ndarray, context: np.ndarray, doc: np.ndarray, learns: np.ndarray) -> tuple[tuple, tuple, tuple, tuple]:
+def _counts(frequent: np.ndarray, learned_of: np.ndarray, word: np.ndarray, context: np.ndarray, doc: np.ndarray, learns: np.ndarray, times: np.ndarray) -> tuple[tuple, tuple, tuple, np.ndarray]:
     """Count some words and the pairs that end in them, from all their occurrences.
 
-    Gives what each document gathers from them, what each context learned, the
-    (context, document) of pairs that must back off, and how many words and pairs
+    ``learned_of`` has the counts of the words in ``frequent``, of which only some
+    pairs are here. Gives what each document gathers from the pairs, what each context
+    learned, the (context, document) of pairs that must back off, and how many pairs
     have each small count.
     """
     order = np.lexsort((context, word))
-    word, context, doc, learns = word[order], context[order], doc[order], learns[order]
-    new_word = np.append(True, word[1:] != word[:-1])
-    new_pair = new_word | np.append(True, context[1:] != context[:-1])
-    first_word, first_pair = np.flatnonzero(new_word), np.flatnonzero(new_pair)
-    of_word = np.add.reduceat(learns.astype(np.int64), first_word)
-    of_pair = np.add.reduceat(learns.astype(np.int64), first_pair)
-    singles, pairs = of_word[np.cumsum(new_word) - 1], of_pair[np.cumsum(new_pair) - 1]
+    word, context, doc, learns, times = word[order], context[order], doc[order], learns[order], times[order].astype(np.int64)
+    first_word, first_pair = _starts(word), _starts(word, context)
+    of_word = np.add.reduceat(learns * times, first_word)
+    of_pair = np.add.reduceat(learns * times, first_pair)
+    at = np.minimum(np.searchsorted(frequent, word[first_word]), len(frequent) - 1)
+    of_word = np.where(frequent[at] == word[first_word], learned_of[at], of_word)
+    each = lambda values, first: np.repeat(values, np.diff(np.append(first, len(word))))
+    singles, pairs = each(of_word, first_word), each(of_pair, first_pair)
 
     log = lambda x: np.log10(np.maximum(x, 1))
     backs = pairs == 0
     score = log(np.where(backs, singles, pairs)) - np.where(singles > 0, log(singles + 1), 0)
-    # Bytes are enough for one token's share; the sums are wide.
     events = np.column_stack((np.ones(len(word), bool), singles > 0, backs, backs & (singles == 0))).view(np.uint8)
     events = np.column_stack((events, _sizes(pairs), _sizes(np.where(backs, singles, 0))))
-    texts = _sums(doc, score, np.log10(singles + 0.5), events)
+    texts = _sums(doc, score * times, np.log10(singles + 0.5) * times, events * _narrow(times)[:, None])
 
     known = of_pair > 0
     at = first_pair[known]
     learned = _sums(context[at], singles[at], np.column_stack((_sizes(of_pair[known]), _sizes(singles[at]))))
-    tally = lambda counts: np.bincount(np.minimum(counts, SMALL + 2), minlength=SMALL + 3)[: SMALL + 2]
-    return texts, learned, (context[backs], doc[backs]), (np.array([learns.sum(), (of_word > 0).sum()]), tally(of_word), tally(of_pair))
+    tally = np.bincount(np.minimum(of_pair, SMALL + 2), minlength=SMALL + 3)[: SMALL + 2]
+    return texts, learned, (np.repeat(context[backs], times[backs]), np.repeat(doc[backs], times[backs])), tally
 
 
-def _counted(parts: int):
-    """Count the words of a partition, some at a time to save memory.
+def _counted(parts: int, frequent: np.ndarray, learned_of: np.ndarray):
+    """Count the pairs of a partition, some at a time to save memory.
 
     Gives rows of four kinds: ``text``, ``learned`` and ``asked`` (both dealt by
     context), and ``sizes``, as :func:`_counts` finds them.
@@ -135,14 +184,14 @@ def _counted(parts: int):
             return
         texts = learned = asked = sizes = None
         while packed:
-            some = _counts(*_unpacked(packed.popitem()[1]))
+            some = _counts(frequent, learned_of, *_pairs_of(packed.popitem()[1]))
             texts, learned = (new if old is None else _sums(*map(np.concatenate, zip(old, new))) for old, new in zip((texts, learned), some))
             asked = some[2] if asked is None else tuple(map(np.concatenate, zip(asked, some[2])))
-            sizes = some[3] if sizes is None else tuple(a + b for a, b in zip(sizes, some[3]))
+            sizes = some[3] if sizes is None else sizes + some[3]
         del some
         found = [("text", 0, pickle.dumps(texts)), ("sizes", 0, pickle.dumps(sizes))]
         for kind, rows in (("learned", learned), ("asked", asked)):
-            found += [(kind, k, data) for k, data in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
+            found += [(kind, k, pickle.dumps(columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
         kinds, part, data = zip(*found)
         yield pa.record_batch([pa.array(kinds), pa.array(part, pa.int32()), pa.array(data, pa.binary())], names=["kind", "part", "data"])
 
@@ -196,16 +245,24 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learns, F.lit(False)).alias("learns")
     ).where("doc_id IS NOT NULL")
-    dealt = texts.mapInArrow(_occurrences(parts), "part int, slice int, data binary").repartition(parts, "part")
-    counted = stored(dealt.mapInArrow(_counted(parts), "kind string, part int, data binary"), "counts")
-
-    totals, of_word, of_pair = np.zeros(2, np.int64), np.zeros(SMALL + 2, np.int64), np.zeros(SMALL + 2, np.int64)
+    words = texts.mapInArrow(_vocabulary, "word long, n long, learned long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+    words = stored(words, "words")
+    total, tokens, distinct, *of_word = words.agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "learned")), F.count_if(F.col("learned") > 0), *(F.count_if(F.col("learned") == size) for size in range(SMALL + 2))
+    ).first()
+    often = words.where((F.col("n") * FREQUENT > total) | (F.col("word") == int(END))).collect()
+    often = sorted((row.word % 2**64, row.learned) for row in often)
+    frequent, learned_of = np.array([w for w, _ in often], np.uint64), np.array([n for _, n in often], np.int64)
+
+    dealt = texts.mapInArrow(_occurrences(parts, frequent), "part int, slice int, data binary").repartition(parts, "part")
+    counted = stored(dealt.mapInArrow(_counted(parts, frequent, learned_of), "kind string, part int, data binary"), "counts")
+
+    of_word, of_pair = np.array(of_word, np.int64), np.zeros(SMALL + 2, np.int64)
     for row in counted.where("kind = 'sizes'").select("data").toLocalIterator():
-        some = pickle.loads(row.data)
-        totals, of_word, of_pair = totals + some[0], of_word + some[1], of_pair + some[2]
+        of_pair = of_pair + pickle.loads(row.data)
     keep = discounts(of_word)
     left = 1 + float(np.sum(np.arange(1, SMALL + 1) * (1 - keep) * of_word[1:-1]))
-    model = Discounts(int(totals[0]), int(totals[1]), keep, discounts(of_pair), left)
+    model = Discounts(tokens, distinct, keep, discounts(of_pair), left)
 
     def text_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -213,7 +270,7 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
                 doc, score, base, n = pickle.loads(data)
                 score = score + n[:, 4 : 4 + SMALL] @ np.log10(model.of_pair) + n[:, 4 + SMALL :] @ np.log10(model.of_word)
                 score += n[:, 3] * np.log10(model.unknown) - n[:, 2] * np.log10(model.tokens + 1)
-                yield pa.record_batch({"doc_id": doc, "n_tokens": n[:, 0], "n_known": n[:, 1], "base": base, "score": score})
+                yield pa.record_batch({"doc_id": doc, "n_tokens": n[:, 0].astype(np.int64), "n_known": n[:, 1].astype(np.int64), "base": base, "score": score})
 
     def backed_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, asked = [], []
