@@ -51,32 +51,21 @@ def vocabulary(docs: DataFrame, col: str = "filtered_words", vocab_size: int = 1
     return top.withColumn("term_index", (F.row_number().over(rank) - 1).cast("int"))
 
 
-def idf_weights(docs: DataFrame, vocab: DataFrame, col: str = "filtered_words", vocab_size: int = 10_000) -> DataFrame:
-    """term, doc_freq and idf = ln((N + 1) / (doc_freq + 1)) over ``docs``.
+def idf_weights(docs: DataFrame, col: str = "filtered_words", vocab_size: int = 10_000) -> DataFrame:
+    """term, doc_freq and idf = ln((N + 1) / (doc_freq + 1)) of each :func:`vocabulary` term.
 
-    ``vocab`` holds at most ``vocab_size`` terms (as :func:`vocabulary`
-    guarantees), which decides whether it is broadcast. Each document
-    contributes each distinct term once; N is one count job.
+    Each document counts once for each distinct term. One pass over ``docs``
+    counts its rows, N; another counts terms and their documents together.
     """
     n_docs = docs.count()
-    present = docs.select(F.explode(F.array_distinct(col)).alias("term"))
-    freq = present.join(vocab.select("term"), "term").groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq")
-    )
-    return (
-        vocab.select("term")
-        .join(freq, "term", "left")
-        .select(
-            "term",
-            F.coalesce("doc_freq", F.lit(0)).cast("bigint").alias("doc_freq"),
-            F.log((F.lit(n_docs) + 1) / (F.coalesce("doc_freq", F.lit(0)) + 1)).alias("idf"),
-        )
-    )
+    marked = lambda words, first: F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(first).alias("first")))
+    terms = docs.select(F.explode(F.concat(marked(F.col(col), False), marked(F.array_distinct(col), True))).alias("t"))
+    counts = terms.groupBy("t.term").agg(F.count_if(~F.col("t.first")).alias("term_count"), F.count_if("t.first").alias("doc_freq"))
+    top = counts.orderBy(F.desc("term_count"), F.asc("term")).limit(vocab_size)
+    return top.select("term", "doc_freq", F.log((F.lit(n_docs) + 1) / (F.col("doc_freq") + 1)).alias("idf"))
 
 
-def tf_idf_rows(
-    docs: DataFrame, idf: DataFrame, id_col: str, col: str = "filtered_words", vocab_size: int = 10_000
-) -> DataFrame:
+def tf_idf_rows(docs: DataFrame, idf: DataFrame, id_col: str, col: str = "filtered_words") -> DataFrame:
     """One row per (document, vocabulary term present): tf and weight = tf * idf, unnormalised."""
     terms = docs.select(id_col, F.explode(col).alias("term"))
     tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))

@@ -76,6 +76,8 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = "text_clean", cle
     stage columns are replaced.
     """
     text = clean_text(text_col) if clean else F.col(text_col)
+    # The tokenizer finds one empty token in empty text, but none in a space.
+    text = F.when(text == "", " ").otherwise(text)
     keep = [c for c in df.columns if c not in STAGE_COLUMNS]
     base = df.select(*keep, F.coalesce(text, F.lit("")).alias("text_clean"), text.isNull().alias("_no_text"))
     scored = model.transform(base)

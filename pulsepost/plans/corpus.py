@@ -75,8 +75,7 @@ def vocabulary_rows(spark: SparkSession, folder: str, vocab_size: int = 10_000)
 
 def idf_rows(spark: SparkSession, folder: str, vocab_size: int = 10_000) -> DataFrame:
     """Document frequency and idf of each vocabulary term over the cleaned corpus."""
-    docs = stop_word_rows(spark, folder)
-    return features.idf_weights(docs, features.vocabulary(docs, vocab_size=vocab_size), vocab_size=vocab_size)
+    return features.idf_weights(stop_word_rows(spark, folder), vocab_size=vocab_size)
 
 
 def probe_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,10 +47,19 @@ def test_vocabulary_ties_and_idf(spark):
     docs = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],), (["a", "z"],)], "filtered_words array<string>")
     vocab = features.vocabulary(docs, vocab_size=3)
     assert [(r.term, r.term_count, r.term_index) for r in vocab.collect()] == [("a", 3, 0), ("b", 2, 1), ("c", 1, 2)]
-    idf = {r.term: round(r.idf, 6) for r in features.idf_weights(docs, vocab).collect()}
+    idf = {r.term: round(r.idf, 6) for r in features.idf_weights(docs, vocab_size=3).collect()}
     assert idf == {"a": 0.0, "b": 0.287682, "c": 0.693147}
 
 
+def test_empty_text_has_no_words_to_score(spark):
+    # Texts with a double space hold an empty token, here only in class 1.
+    rows = [(f"good  w{k}", 1) for k in range(8)] + [(f"bad w{k}", 0) for k in range(8)]
+    model = sentiment.train(spark.createDataFrame(rows, "text_clean string, label int"))
+    texts = spark.createDataFrame([("",), ("neverlearned",)], "t string")
+    empty, unknown = (r.probability for r in sentiment.score(model, texts, "t", clean=False).collect())
+    assert empty == unknown
+
+
 def test_weighted_f1(spark):
     rows = [(1, 1.0)] * 5 + [(1, 0.0)] + [(0, 0.0)] * 2 + [(0, 1.0)] * 2
     m = sentiment.evaluate(spark.createDataFrame(rows, "label int, prediction double")).first()
