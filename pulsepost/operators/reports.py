@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsepost.functions.time import utc_date
@@ -105,10 +105,11 @@ def active_users_posts(post_lengths: DataFrame, more_than: int = 3) -> DataFrame
     )
 
 
-def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
-    """Row counts of named stages as (stage, n_rows), built lazily as one union of aggregates."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows")
-        for name, df in stages.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+def stage_counts(tables: list[tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
+    """Row counts of named stages as (stage, n_rows).
+
+    Each table comes with the condition that its rows meet in each stage, so all
+    stages of a table are counted in one pass over it.
+    """
+    counted = [df.agg(*(F.count_if(c).alias(name) for name, c in stages.items())).unpivot([], list(stages), "stage", "n_rows") for df, stages in tables]
+    return reduce(DataFrame.unionByName, counted)

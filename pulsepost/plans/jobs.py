@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsepost.functions.text import sentiment_name
 from pulsepost.operators import corpus, reports, sentiment
 from pulsepost.operators.ingest import decode_posts, encode_posts, flatten_statuses
-from pulsepost.plans.corpus import clean_rows, prepare, trained_model
+from pulsepost.plans.corpus import clean_rows, cleaned_text, prepare, trained_model
 from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts
 from pulsepost.schemas import MESSAGE
 from pulsepost.session import run_folder, shared_root
@@ -225,20 +225,14 @@ def model_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each stage of the report and training jobs."""
-    raw = read_table(spark, folder, "sentiment_corpus")
-    clean = clean_rows(spark, folder)
-    sample = corpus.capped_sample(clean)
-    sided = corpus.split_sides(sample)
+    every = F.lit(True)
+    sided = corpus.split_sides(corpus.capped_sample(clean_rows(spark, folder)))
     return reports.stage_counts(
-        {
-            "counts": english_window_counts(spark, folder),
-            "lengths": english_window_avg_length(spark, folder),
-            "active_users": active_users(spark, folder),
-            "corpus_raw": raw,
-            "corpus_clean": clean,
-            "sample": sample,
-            "train": sided.filter(F.col("side") == "train"),
-            "test": sided.filter(F.col("side") == "test"),
-        }
+        [
+            (english_window_counts(spark, folder), {"counts": every}),
+            (english_window_avg_length(spark, folder), {"lengths": every}),
+            (active_users(spark, folder), {"active_users": every}),
+            (cleaned_text(spark, folder), {"corpus_raw": every, "corpus_clean": F.col("text_clean") != ""}),
+            (sided, {"sample": every, "train": F.col("side") == "train", "test": F.col("side") == "test"}),
+        ]
     )
-
