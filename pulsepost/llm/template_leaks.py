@@ -1,14 +1,17 @@
 """Find benchmark items in documents, even with their numbers, names or units changed.
 
 Texts become templates: numbers, names in running text and units turn into typed
-placeholders. Documents and items that share a window of the template are lined
-up at that window. The shared passage counts if it is long enough and its slots
-are filled consistently: what is one value in the item is one value in the
-document.
+placeholders. Documents and items that share a window of the template, or of the
+plain words, are lined up at that window. The shared passage counts if it is long
+enough and its slots are filled consistently: what is one value in the item is one
+value in the document. A long verbatim passage counts by itself, so copies in
+another case or with other line breaks are found too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from pulsepost.llm.tables import stored
 WINDOW, STRIDE = 8, 4
 #: The shortest passage that is sure to hold a whole window of a document.
 PASSAGE = WINDOW + STRIDE - 1
+#: The shortest verbatim passage that counts whatever stands around it; of a shorter item, the whole item.
+VERBATIM = 13
 #: Words of a window that must not be placeholders, so that rows of numbers match nothing.
 LITERAL = 4
 
@@ -38,6 +43,11 @@ def raw_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(plain), " +"), lambda word: word != "")
 
 
+def plain(words: Column) -> Column:
+    """The same words without marks."""
+    return F.transform(words, lambda word: F.translate(word, NAME, ""))
+
+
 def template(words: Column) -> Column:
     """The same words with a placeholder for each number, name and unit."""
     joined = F.array_join(words, " ")
@@ -47,12 +57,19 @@ def template(words: Column) -> Column:
     return F.when(F.size(words) > 0, F.split(units, " ")).otherwise(F.array().cast("array<string>"))
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """A code for each window of ``words`` that begins at a multiple of ``stride``."""
-    last = F.size(words) - WINDOW
-    return F.when(
-        last >= 0, F.transform(F.sequence(F.lit(0), F.floor(last / stride).cast("int")), lambda k: F.xxhash64(F.slice(words, k * stride + 1, F.lit(WINDOW))))
-    )
+def _windows(stride: int, *views: Column) -> Column:
+    """(``at``, ``window``) for the windows that begin at multiples of ``stride``: their distinct codes in all ``views`` of the same words."""
+    last = F.size(views[0]) - WINDOW
+    codes = lambda at: F.array_distinct(F.array(*(F.xxhash64(F.slice(view, at + 1, F.lit(WINDOW))) for view in views)))
+    each = lambda k: F.transform(codes(k * stride), lambda code: F.struct((k * stride).alias("at"), code.alias("window")))
+    return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), F.floor(last / stride).cast("int")), each)))
+
+
+def _runs(equal: Column) -> Column:
+    """(``at``, ``words``) of each longest possible run of true values."""
+    breaks = F.filter(F.transform(equal, lambda same, at: F.when(~same, at)), lambda at: at.isNotNull())
+    after = F.concat(breaks, F.array(F.size(equal)))
+    return F.zip_with(F.concat(F.array(F.lit(-1)), breaks), after, lambda a, b: F.struct((a + 1).alias("at"), (b - a - 1).alias("words")))
 
 
 def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -60,72 +77,62 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``; other columns
     are ignored. Returns ``doc_id``, ``item_id``, ``first_word`` (from 0, within
-    the document) and ``words``, the length of the longest passage of at least
-    PASSAGE words that both share as a template with consistent slots. Clean
-    documents have no row.
+    the document) and ``words``, the length of the longest passage that both share:
+    as a template of at least PASSAGE words with consistent slots, or verbatim but
+    for case with at least VERBATIM words or the whole item. Clean documents have no
+    row.
 
     Null and empty texts, rows without an id, and items of fewer than PASSAGE
     words match nothing. Repeated rows give one result. Either table may be empty.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     items = stored(
-        benchmark.where("item_id IS NOT NULL").select("item_id", raw_words(F.col("text").cast("string")).alias("item_words")).distinct()
-        .withColumn("item_template", template(F.col("item_words"))).where(F.size("item_words") >= PASSAGE),
+        benchmark.where("item_id IS NOT NULL").select("item_id", raw_words(F.col("text").cast("string")).alias("marked")).distinct()
+        .where(F.size("marked") >= PASSAGE).select("item_id", plain(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template")),
         "items",
     )
-    literal = F.size(F.filter(F.slice("item_template", F.col("at") + 1, F.lit(WINDOW)), lambda word: ~word.startswith("<")))
-    known = stored(
-        items.select("item_id", "item_template", F.posexplode(_windows(F.col("item_template"), 1)).alias("at", "window"))
-        .where(literal >= LITERAL).select("item_id", "window", F.col("at").alias("item_at")),
-        "windows",
+    literal = lambda view: F.size(F.filter(F.slice(view, F.col("at") + 1, F.lit(WINDOW)), lambda word: ~word.startswith("<"))) >= LITERAL
+    known = [items.select("item_id", F.inline(_windows(1, F.col("item_words"))))]
+    known += [items.select("item_id", view, F.inline(_windows(1, F.col(view)))).where(literal(view)).drop(view) for view in ("item_template",)]
+    known = stored(reduce(DataFrame.unionByName, known).distinct().withColumnRenamed("at", "item_at"), "windows")
+    viewed = lambda table: table.select("doc_id", raw_words(F.col("text")).alias("marked")).select(
+        "doc_id", plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("template")
     )
     met = (
-        texts.select("doc_id", raw_words(F.col("text")).alias("words"))
-        .select("doc_id", template(F.col("words")).alias("template"))
-        .select("doc_id", F.posexplode(_windows(F.col("template"), STRIDE)).alias("at", "window"))
+        viewed(texts)
+        .select("doc_id", F.inline(_windows(STRIDE, F.col("words"), F.col("template"))))
         .join(known, "window")
-        .select("doc_id", "item_id", (F.col("at") * STRIDE - F.col("item_at")).alias("offset"))
+        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
         .distinct()
     )
     met = stored(met, "met")
 
-    # Line document and item up, and find the longest run of equal template words.
+    # Line document and item up, and find the longest run of equal words that counts.
     begin, shift = F.greatest(F.col("offset"), F.lit(0)), F.greatest(-F.col("offset"), F.lit(0))
     length = F.least(F.size("words") - begin, F.size("item_words") - shift)
-    part = lambda words, at, size: F.slice(words, at + 1, size)
-    equal = F.zip_with(part("template", begin, length), part("item_template", shift, length), lambda a, b: a == b)
-    run = F.aggregate(
-        equal,
-        F.struct(F.lit(0).alias("at"), F.lit(0).alias("now"), F.lit(0).alias("best"), F.lit(0).alias("end")),
-        lambda a, same: F.struct(
-            (a.at + 1).alias("at"),
-            F.when(same, a.now + 1).otherwise(0).alias("now"),
-            F.when(same & (a.now + 1 > a.best), a.now + 1).otherwise(a.best).alias("best"),
-            F.when(same & (a.now + 1 > a.best), a.at + 1).otherwise(a.end).alias("end"),
-        ),
-    )
-    from_run = F.col("run.end") - F.col("run.best")
-    slots = F.filter(
-        F.arrays_zip(
-            part("item_template", shift + from_run, F.col("run.best")).alias("kind"),
-            part("item_words", shift + from_run, F.col("run.best")).alias("here"),
-            part("words", begin + from_run, F.col("run.best")).alias("there"),
-        ),
-        lambda slot: slot.kind.startswith("<"),
+    lined = F.arrays_zip(
+        F.slice("item_template", shift + 1, length).alias("kind"),
+        F.slice("template", begin + 1, length).alias("there_kind"),
+        F.slice("item_words", shift + 1, length).alias("here"),
+        F.slice("words", begin + 1, length).alias("there"),
     )
-    filled = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.kind, s.here, s.there))))
-    asked = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.kind, s.here))))
+
+    def consistent(run: Column) -> Column:
+        slots = F.filter(F.slice("lined", run.at + 1, run.words), lambda slot: slot.kind.startswith("<"))
+        filled = F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s.kind, s.here, s.there))))
+        return filled == F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s.kind, s.here))))
+
+    longest = lambda runs: F.slice(F.sort_array(F.transform(runs, lambda r: F.struct(r.words.alias("words"), (-r.at).alias("first"))), asc=False), 1, 1)
+    as_template = F.transform(longest(_runs(F.transform("lined", lambda s: s.kind == s.there_kind))), lambda r: F.struct((-r.first).alias("at"), r.words.alias("words")))
+    as_template = F.filter(as_template, lambda run: (run.words >= PASSAGE) & consistent(run))
+    verbatim = F.filter(_runs(F.transform("lined", lambda s: s.here == s.there)), lambda run: run.words >= F.least(F.lit(VERBATIM), F.col("n")))
     return (
-        texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", raw_words(F.col("text")).alias("words"))
-        .withColumn("template", template(F.col("words")))
+        viewed(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
         .join(met, "doc_id")
         .join(items, "item_id")
-        .withColumn("run", run)
-        .where(F.col("run.best") >= PASSAGE)
-        .withColumn("slots", slots)
-        .where(filled == asked)
+        .select("doc_id", "item_id", begin.alias("begin"), F.size("item_words").alias("n"), lined.alias("lined"))
+        .select("doc_id", "item_id", "begin", F.explode(F.concat(as_template, verbatim)).alias("run"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct(F.col("run.best").alias("words"), (-begin - from_run).alias("first"))).alias("best"))
+        .agg(F.max(F.struct(F.col("run.words").alias("words"), (-F.col("begin") - F.col("run.at")).alias("first"))).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.first")).cast("long").alias("first_word"), F.col("best.words").cast("long").alias("words"))
     )

@@ -132,6 +132,20 @@ def test_template_leaks(spark, odd):
     assert template_leaks.template_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def leaked(spark, item, *texts):
+    """Which of ``texts``, counted from 0, give the item away."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id for r in template_leaks.template_leaks(table(spark, enumerate(texts)), benchmark).collect()}
+
+
+def test_verbatim_copies_leak_in_any_case_and_wrapping(spark):
+    # Made-up questions.
+    trip = "we went from Oslo to Bergen and Paris then over Rome to Milan and back by Vienna or Berlin so which was the longest way"
+    assert leaked(spark, trip, f"{text(1)} {trip.lower()}", trip.replace(" to ", " to\n").replace(" by ", "\n  by\n"), text(2)) == {0, 1}
+    rates = "2 km in 3 hours, 5 km in 4 hours, 9 km in 6 hours"
+    assert leaked(spark, rates, f"{text(3)} {rates} {text(4)}", "7 km in 1 hours, 3 km in 9 hours, 4 km in 8 hours") == {0}
+
+
 def test_personal_data(spark, odd):
     # Made-up contact data and a made-up key.
     line = "é mail x.y@mail.example, 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 555-0100. token = \"0a1b2c3d4e5f60718293a4b5c6d7e8f9\""
