@@ -1,8 +1,9 @@
 """Find benchmark items in documents, even with their numbers, names or units changed.
 
 Texts become templates: numbers, names in running text and units turn into typed
-placeholders. Documents and items that share a window of the template, or of the
-plain words, are lined up at that window. The shared passage counts if it is long
+placeholders. A capitalised word that opens a sentence may be a name or not, so there
+is a template for either reading. Documents and items that share a window of a
+template, or of the plain words, are lined up at that window. The shared passage counts if it is long
 enough and its slots are filled consistently: what is one value in the item is one
 value in the document. A long verbatim passage counts by itself, so copies in
 another case or with other line breaks are found too.
@@ -26,8 +27,8 @@ VERBATIM = 13
 #: Words of a window that must not be placeholders, so that rows of numbers match nothing.
 LITERAL = 4
 
-# Marks a name from where it is recognised until it is replaced.
-NAME = "\u0001"
+# Mark a name, and another capitalised word, from where it is recognised until it is replaced.
+NAME, CAPITAL = "\u0001", "\u0002"
 NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split()
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams pound pounds ounce ounces tonne tonnes "
@@ -37,26 +38,32 @@ UNITS = (
 
 
 def raw_words(text: Column) -> Column:
-    """The lower-case words and numbers of a text, names marked; an empty array for null."""
+    """The lower-case words and numbers of a text, names and other capitalised words marked; an empty array for null."""
     named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll}0-9],? )(?=\p{Lu}\p{Ll})", NAME)
-    plain = F.regexp_replace(named, rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}.,]+|[.,](?![0-9])|(?<![0-9])[.,]", " ")
+    named = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", CAPITAL)
+    plain = F.regexp_replace(named, rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{CAPITAL}.,]+|[.,](?![0-9])|(?<![0-9])[.,]", " ")
     return F.filter(F.split(F.lower(plain), " +"), lambda word: word != "")
 
 
 def plain(words: Column) -> Column:
     """The same words without marks."""
-    return F.transform(words, lambda word: F.translate(word, NAME, ""))
+    return F.transform(words, lambda word: F.translate(word, NAME + CAPITAL, ""))
 
 
 def template(words: Column) -> Column:
     """The same words with a placeholder for each number, name and unit."""
-    joined = F.array_join(words, " ")
+    joined = F.translate(F.array_join(words, " "), CAPITAL, "")
     names = F.regexp_replace(joined, rf"{NAME}[^ ]*", "<name>")
     numbers = F.regexp_replace(names, rf"(?<![^ ])(?:[0-9][^ ]*|(?:{'|'.join(NUMBER_WORDS)})(?![^ ]))", "<number>")
     units = F.regexp_replace(numbers, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
     return F.when(F.size(words) > 0, F.split(units, " ")).otherwise(F.array().cast("array<string>"))
 
 
+def open_template(words: Column, template: Column) -> Column:
+    """The template with every other capitalised word taken for a name, too."""
+    return F.zip_with(words, template, lambda word, kind: F.when(word.startswith(CAPITAL) & ~kind.startswith("<"), "<name>").otherwise(kind))
+
+
 def _windows(stride: int, *views: Column) -> Column:
     """(``at``, ``window``) for the windows that begin at multiples of ``stride``: their distinct codes in all ``views`` of the same words."""
     last = F.size(views[0]) - WINDOW
@@ -88,19 +95,22 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     items = stored(
         benchmark.where("item_id IS NOT NULL").select("item_id", raw_words(F.col("text").cast("string")).alias("marked")).distinct()
-        .where(F.size("marked") >= PASSAGE).select("item_id", plain(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template")),
+        .where(F.size("marked") >= PASSAGE).select("item_id", plain(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template"), "marked")
+        .withColumn("item_open", open_template(F.col("marked"), F.col("item_template"))).drop("marked"),
         "items",
     )
     literal = lambda view: F.size(F.filter(F.slice(view, F.col("at") + 1, F.lit(WINDOW)), lambda word: ~word.startswith("<"))) >= LITERAL
     known = [items.select("item_id", F.inline(_windows(1, F.col("item_words"))))]
-    known += [items.select("item_id", view, F.inline(_windows(1, F.col(view)))).where(literal(view)).drop(view) for view in ("item_template",)]
+    known += [items.select("item_id", view, F.inline(_windows(1, F.col(view)))).where(literal(view)).drop(view) for view in ("item_template", "item_open")]
     known = stored(reduce(DataFrame.unionByName, known).distinct().withColumnRenamed("at", "item_at"), "windows")
-    viewed = lambda table: table.select("doc_id", raw_words(F.col("text")).alias("marked")).select(
-        "doc_id", plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("template")
+    viewed = lambda table: (
+        table.select("doc_id", raw_words(F.col("text")).alias("marked"))
+        .select("doc_id", "marked", plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("template"))
+        .select("doc_id", "words", "template", open_template(F.col("marked"), F.col("template")).alias("open"))
     )
     met = (
         viewed(texts)
-        .select("doc_id", F.inline(_windows(STRIDE, F.col("words"), F.col("template"))))
+        .select("doc_id", F.inline(_windows(STRIDE, F.col("words"), F.col("template"), F.col("open"))))
         .join(known, "window")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
         .distinct()
@@ -111,27 +121,31 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     begin, shift = F.greatest(F.col("offset"), F.lit(0)), F.greatest(-F.col("offset"), F.lit(0))
     length = F.least(F.size("words") - begin, F.size("item_words") - shift)
     lined = F.arrays_zip(
-        F.slice("item_template", shift + 1, length).alias("kind"),
-        F.slice("template", begin + 1, length).alias("there_kind"),
+        *(F.slice(view, at + 1, length).alias(view) for view, at in (("item_template", shift), ("template", begin), ("item_open", shift), ("open", begin))),
         F.slice("item_words", shift + 1, length).alias("here"),
         F.slice("words", begin + 1, length).alias("there"),
     )
 
-    def consistent(run: Column) -> Column:
-        slots = F.filter(F.slice("lined", run.at + 1, run.words), lambda slot: slot.kind.startswith("<"))
-        filled = F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s.kind, s.here, s.there))))
-        return filled == F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s.kind, s.here))))
+    def consistent(run: Column, view: str) -> Column:
+        slots = F.filter(F.slice("lined", run.at + 1, run.words), lambda slot: slot[view].startswith("<"))
+        filled = F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s[view], s.here, s.there))))
+        return filled == F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s[view], s.here))))
 
-    longest = lambda runs: F.slice(F.sort_array(F.transform(runs, lambda r: F.struct(r.words.alias("words"), (-r.at).alias("first"))), asc=False), 1, 1)
-    as_template = F.transform(longest(_runs(F.transform("lined", lambda s: s.kind == s.there_kind))), lambda r: F.struct((-r.first).alias("at"), r.words.alias("words")))
-    as_template = F.filter(as_template, lambda run: (run.words >= PASSAGE) & consistent(run))
+    def as_template(view: str) -> Column:
+        runs = longest(_runs(F.transform("lined", lambda s: s[f"item_{view}"] == s[view])))
+        return F.filter(runs, lambda run: (run.words >= PASSAGE) & consistent(run, view))
+
+    longest = lambda runs: F.transform(
+        F.slice(F.sort_array(F.transform(runs, lambda r: F.struct(r.words.alias("words"), (-r.at).alias("first"))), asc=False), 1, 1),
+        lambda r: F.struct((-r.first).alias("at"), r.words.alias("words")),
+    )
     verbatim = F.filter(_runs(F.transform("lined", lambda s: s.here == s.there)), lambda run: run.words >= F.least(F.lit(VERBATIM), F.col("n")))
     return (
         viewed(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
         .join(met, "doc_id")
         .join(items, "item_id")
         .select("doc_id", "item_id", begin.alias("begin"), F.size("item_words").alias("n"), lined.alias("lined"))
-        .select("doc_id", "item_id", "begin", F.explode(F.concat(as_template, verbatim)).alias("run"))
+        .select("doc_id", "item_id", "begin", F.explode(F.concat(as_template("template"), as_template("open"), verbatim)).alias("run"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct(F.col("run.words").alias("words"), (-F.col("begin") - F.col("run.at")).alias("first"))).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.first")).cast("long").alias("first_word"), F.col("best.words").cast("long").alias("words"))

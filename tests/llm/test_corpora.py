@@ -146,6 +146,12 @@ def test_verbatim_copies_leak_in_any_case_and_wrapping(spark):
     assert leaked(spark, rates, f"{text(3)} {rates} {text(4)}", "7 km in 1 hours, 3 km in 9 hours, 4 km in 8 hours") == {0}
 
 
+def test_names_that_open_sentences_may_differ_in_leaks(spark):
+    # Made-up questions.
+    ask = "{0} has 3 red apples. {0} buys 4 more apples. {0} eats 2 apples. How many apples does {1} have?"
+    assert leaked(spark, ask.format("Tom", "Tom"), ask.format("Ann", "Ann"), ask.format("Ann", "Eve"), text(1)) == {0}
+
+
 def test_personal_data(spark, odd):
     # Made-up contact data and a made-up key.
     line = "é mail x.y@mail.example, 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 555-0100. token = \"0a1b2c3d4e5f60718293a4b5c6d7e8f9\""
