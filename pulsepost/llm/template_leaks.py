@@ -117,7 +117,7 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     met = stored(met, "met")
 
-    # Line document and item up, and find the longest run of equal words that counts.
+    # Line document and item up, and find the longest run of equal words that counts. One with inconsistent slots hides no other.
     begin, shift = F.greatest(F.col("offset"), F.lit(0)), F.greatest(-F.col("offset"), F.lit(0))
     length = F.least(F.size("words") - begin, F.size("item_words") - shift)
     lined = F.arrays_zip(
@@ -132,13 +132,9 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return filled == F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s[view], s.here))))
 
     def as_template(view: str) -> Column:
-        runs = longest(_runs(F.transform("lined", lambda s: s[f"item_{view}"] == s[view])))
+        runs = _runs(F.transform("lined", lambda s: s[f"item_{view}"] == s[view]))
         return F.filter(runs, lambda run: (run.words >= PASSAGE) & consistent(run, view))
 
-    longest = lambda runs: F.transform(
-        F.slice(F.sort_array(F.transform(runs, lambda r: F.struct(r.words.alias("words"), (-r.at).alias("first"))), asc=False), 1, 1),
-        lambda r: F.struct((-r.first).alias("at"), r.words.alias("words")),
-    )
     verbatim = F.filter(_runs(F.transform("lined", lambda s: s.here == s.there)), lambda run: run.words >= F.least(F.lit(VERBATIM), F.col("n")))
     return (
         viewed(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))

@@ -152,6 +152,15 @@ def test_names_that_open_sentences_may_differ_in_leaks(spark):
     assert leaked(spark, ask.format("Tom", "Tom"), ask.format("Ann", "Ann"), ask.format("Ann", "Eve"), text(1)) == {0}
 
 
+def test_an_inconsistent_slot_hides_no_other_leak(spark):
+    # Made-up items: a number stands twice, and only one of the two is changed.
+    item = f"{text(1, 20)} 7 {text(2, 30)} 7 {text(3, 9)}".replace("w", "word")
+    assert leaked(spark, item, item.replace(" 7 ", " 8 ", 1), text(4)) == {0}
+    first, second = "so {} of us and {} of them go out to see if it is {} or not", "they pay {} for a cup and {} for a plate at the old shop"
+    ask = f"{first} yes {second}"
+    assert leaked(spark, ask.format(5, 6, 5, 10, 20), ask.replace("yes", "no").format(3, 4, 9, 30, 40)) == {0}
+
+
 def test_personal_data(spark, odd):
     # Made-up contact data and a made-up key.
     line = "é mail x.y@mail.example, 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 555-0100. token = \"0a1b2c3d4e5f60718293a4b5c6d7e8f9\""
