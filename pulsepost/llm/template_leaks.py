@@ -39,8 +39,8 @@ UNITS = (
 
 def raw_words(text: Column) -> Column:
     """The lower-case words and numbers of a text, names and other capitalised words marked; an empty array for null."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll}0-9],? )(?=\p{Lu}\p{Ll})", NAME)
-    named = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", CAPITAL)
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll}0-9],? )", NAME)
+    named = F.regexp_replace(named, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}])", CAPITAL)
     plain = F.regexp_replace(named, rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{CAPITAL}.,]+|[.,](?![0-9])|(?<![0-9])[.,]", " ")
     return F.filter(F.split(F.lower(plain), " +"), lambda word: word != "")
 
@@ -55,7 +55,7 @@ def template(words: Column) -> Column:
     joined = F.translate(F.array_join(words, " "), CAPITAL, "")
     names = F.regexp_replace(joined, rf"{NAME}[^ ]*", "<name>")
     numbers = F.regexp_replace(names, rf"(?<![^ ])(?:[0-9][^ ]*|(?:{'|'.join(NUMBER_WORDS)})(?![^ ]))", "<number>")
-    units = F.regexp_replace(numbers, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
+    units = F.regexp_replace(numbers, rf"<number> (?:{'|'.join(UNITS)})(?![^ ])", "<number> <unit>")
     return F.when(F.size(words) > 0, F.split(units, " ")).otherwise(F.array().cast("array<string>"))
 
 
