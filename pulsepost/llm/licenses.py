@@ -3,8 +3,9 @@
 A sparse logistic regression over words and word pairs says to which family of
 licences a paragraph belongs, or that it is none. It is trained on the
 notices below and on ordinary paragraphs of the corpus. A paragraph counts if its
-calibrated chance is high enough and it shares enough word pairs with a notice of
-that family; a likely notice that matches no known text is reported as unknown.
+calibrated chance is high enough. It belongs to a family if it also shares enough
+word pairs with a notice of that family, one of them found in no other; a likely
+notice that matches no known text is reported as unknown.
 """
 
 from __future__ import annotations
@@ -25,42 +26,66 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "This project is released under the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
         "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
     "cc-by-nc": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-NC-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GNU GPL v2 or later.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
         "This project is licensed under the terms of the MIT license.",
+        "SPDX-License-Identifier: MIT",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Released under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "reserved": ["All rights reserved.", "Copyright by the author. All rights reserved. No part may be reproduced without written permission."],
 }
 FAMILIES = tuple(NOTICES)
-#: Words that surround licence names everywhere; they train the class of unknown licences.
-OTHER_NOTICES = ["Released under the terms of the license.", "Licensed under the Example License, Version 1.0.", "This work is licensed under a custom license.", "See the license file for terms."]
+#: Licences of no family above, and words that surround licence names everywhere; they train the class of unknown licences.
+OTHER_NOTICES = [
+    "Released under the terms of the license.",
+    "Licensed under the Example License, Version 1.0.",
+    "This work is licensed under a custom license.",
+    "See the license file for terms.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Released under the ISC License.",
+    "This software is provided under the zlib license.",
+    "This is free and unencumbered software released into the public domain.",
+    "SPDX-License-Identifier: EPL-2.0",
+    "SPDX-License-Identifier: ISC",
+    "SPDX-License-Identifier: Unlicense",
+]
 
 #: Weights of the classifier, and ordinary paragraphs that it is trained on at most.
 SLOTS, ORDINARY = 1 << 16, 1_000
@@ -96,6 +121,7 @@ class LicenseModel:
     owners: np.ndarray
     sizes: np.ndarray
     families: np.ndarray
+    telling: np.ndarray
 
     def chances(self, single: np.ndarray, double: np.ndarray, first: np.ndarray) -> np.ndarray:
         length = np.diff(np.append(first, len(single)))
@@ -106,12 +132,14 @@ class LicenseModel:
         score = np.exp(score - score.max(axis=1, keepdims=True))
         return score / score.sum(axis=1, keepdims=True)
 
-    def closest(self, double: np.ndarray) -> tuple[int, float]:
-        """The family of the notice that shares most of its word pairs with a paragraph, and that share."""
+    def closest(self, double: np.ndarray) -> tuple[int, float, bool]:
+        """The family of the notice that shares most of its word pairs with a paragraph, that share, and whether one of these pairs tells the family."""
         mine = np.unique(double)
         at = np.minimum(np.searchsorted(self.pairs, mine), len(self.pairs) - 1)
-        shared = self.owners[at[self.pairs[at] == mine]].sum(axis=0) / np.minimum(self.sizes, len(mine))
-        return int(self.families[np.argmax(shared)]), float(shared.max())
+        at = at[self.pairs[at] == mine]
+        shared = self.owners[at].sum(axis=0) / np.minimum(self.sizes, len(mine))
+        best = int(np.argmax(shared))
+        return int(self.families[best]), float(shared[best]), bool((self.owners[at, best] * self.telling[at]).any())
 
 
 def _coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +181,10 @@ def trained(documents: DataFrame) -> LicenseModel:
     bounds = np.append(first, len(double))
     pairs = [np.unique(double[bounds[k] : bounds[k + 1]]) for k in range(len(notices))]
     known = np.unique(np.concatenate(pairs))
-    return LicenseModel(full, bias, heat, known, np.stack([np.isin(known, p) for p in pairs], axis=1).astype(np.int64), np.array([len(p) for p in pairs]), kinds[: len(notices)])
+    owners, families = np.stack([np.isin(known, p) for p in pairs], axis=1).astype(np.int64), kinds[: len(notices)]
+    owning = sum((owners[:, families == k].any(axis=1)).astype(int) for k in range(len(FAMILIES)))
+    telling = (owning == 1) & ~np.isin(known, double[bounds[len(notices)] : bounds[len(notices) + len(OTHER_NOTICES)]])
+    return LicenseModel(full, bias, heat, known, owners, np.array([len(p) for p in pairs]), families, telling)
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
@@ -179,13 +210,18 @@ def license_notices(documents: DataFrame) -> DataFrame:
                 ends = np.append(first[1:], len(words))
                 for at in np.flatnonzero(1 - chances[:, -1] >= LEAST_CHANCE):
                     a, b = first[at], ends[at]
-                    family, shared = model.closest(double[a:b])
+                    family, shared, told = model.closest(double[a:b])
                     likely = int(np.argmax(chances[at, :-1]))
-                    sure = shared >= LEAST_SHARED and family == likely
-                    if sure or shared >= LEAST_SHARED / 2:
-                        doc = int(np.searchsorted(words.bounds, a, side="right")) - 1
-                        text = words.data[words.begin[a] : words.end[b - 1]].tobytes().decode("utf-8", "replace")
-                        found.append((ids[doc], FAMILIES[family] if sure else "unknown", float(1 - chances[at, -1]), shared, text))
+                    sure = shared >= LEAST_SHARED and told and family == likely
+                    if not sure:
+                        # A word said over and over is no more evidence than one said once.
+                        once = a + np.unique(double[a:b], return_index=True)[1]
+                        chances[at] = model.chances(single[once], double[once], np.zeros(1, np.int64))[0]
+                        if 1 - chances[at, -1] < LEAST_CHANCE:
+                            continue
+                    doc = int(np.searchsorted(words.bounds, a, side="right")) - 1
+                    text = words.data[words.begin[a] : words.end[b - 1]].tobytes().decode("utf-8", "replace")
+                    found.append((ids[doc], FAMILIES[family] if sure else "unknown", float(1 - chances[at, -1]), shared, text))
             columns = zip(*found) if found else [[]] * 5
             kinds = (pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "family", "chance", "shared", "notice"])

@@ -200,3 +200,9 @@ def test_license_notices(spark, odd):
     found = {(r.doc_id, r.family) for r in license_notices(table(spark, texts).unionByName(odd.where("doc_id > 7 OR doc_id = 0"))).collect()}
     assert found == {(1, "mit"), (2, "apache")}
     assert license_notices(odd.limit(0)).count() == 0
+
+
+def test_unlisted_licenses_are_unknown(spark):
+    notices = ["SPDX-License-Identifier: MIT", "Distributed under the Eclipse Public License.", "SPDX-License-Identifier: Zlib"]
+    rows = table(spark, [(k, f"{text(k)}\n{notice}\n{text(k + 9)}") for k, notice in enumerate(notices)])
+    assert {(r.doc_id, r.family) for r in license_notices(rows).collect()} == {(0, "mit"), (1, "unknown"), (2, "unknown")}
