@@ -46,6 +46,14 @@ OTHER_CUES = frozenset("isbn issn doi version order invoice commit sha md5 check
 SECRET_STARTS = ("AKIA", "ghp_", "sk-", "sk_", "xox", "eyJ", "AIza")
 
 NAME_LIKE = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\.? [^\W\d_a-z]\w+|(?:{'|'.join(sorted(GIVEN_NAMES))}) [^\W\d_a-z][a-z]\w*)")
+#: Capitalised words that follow such cues without being names.
+NO_NAMES = (
+    "Us|Me|Your?|Our|My|The|This|That|An?|All|Any|It|He|She|We|They|Sirs?|Madam|Customers?|Client|Friends?|Colleagues?|Members?|Readers?|Users?|Team|Service|Support|"
+    "Sales|Info\\w*|Details|Form|Page|Center|Centre|Office|Department|Phone|Tel|Telephone|Email|Mail|Address|Lenses?|Person|Privacy|About|Home|Terms|For|With|At|On|In|Or|And|To|By|From|"
+    "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
+)
+_CAPITALISED = rf"(?!(?:{NO_NAMES})\b)[^\W\d_a-z][a-z][\w'’-]*"
+NAME_CUED = re.compile(rf"\b(?:[Nn]ame is|[Nn]ame:|[Nn]amed|[Cc]ontact|[Dd]ear|[Ss]igned)[:,]? ((?:(?:{'|'.join(TITLES)})\.? )?{_CAPITALISED}(?: {_CAPITALISED}){{0,2}})")
 PHONE_LIKE = re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])")
 SECRET_LIKE = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+={0,2}")
 WORD = re.compile(r"\w+")
@@ -104,7 +112,8 @@ def _votes(kind: str, text: str, start: int, end: int) -> list[int]:
     other = -1 if OTHER_CUES.intersection(before) else 0
     if kind == "name":
         words = span.split()
-        return [1 if words[0].rstrip(".") in TITLES else 0, 1 if GIVEN_NAMES.intersection(words) else -1, cue, other, 1 if span != span.upper() else -1]
+        # Beside a cue, a name that the short list lacks is nothing unusual.
+        return [1 if words[0].rstrip(".") in TITLES else 0, 1 if GIVEN_NAMES.intersection(words) else 0 if cue else -1, cue, other, 1 if span != span.upper() else -1]
     if kind == "local_phone":
         digits = re.sub("[^0-9]", "", span)
         return [1 if 9 <= len(digits) <= 11 else -1, 1 if digits.startswith(("0", "1")) or digits[3:6] == "555" else 0, cue, other, 1 if len(set(digits)) > 3 else -1]
@@ -118,19 +127,29 @@ def _traits(span: str) -> list[int]:
     return [min(5, size // 8), round(4 * sum("0" <= c <= "9" for c in span) / size), round(4 * sum(c.isupper() for c in span) / size)]
 
 
+def _name_spans(text: str) -> list[tuple[int, int]]:
+    """Where names may stand by their first word or by the words before them; what overlaps is one span."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted([found.span() for found in NAME_LIKE.finditer(text)] + [found.span(1) for found in NAME_CUED.finditer(text)]):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def suspected_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, list[int], list[int]]]:
     """(kind, start, end, votes, traits) of spans that may be personal and don't overlap those ``taken``."""
-    out, rules = [], [("name", NAME_LIKE)]
+    out, suspects = [], [("name", _name_spans(text))]
     if re.search("[0-9]", text):
-        rules += [("local_phone", PHONE_LIKE), ("secret", SECRET_LIKE)]
+        suspects += [(kind, [found.span() for found in rule.finditer(text)]) for kind, rule in (("local_phone", PHONE_LIKE), ("secret", SECRET_LIKE))]
     taken = sorted((start, end) for _, start, end in taken)
     ends = np.maximum.accumulate([end for _, end in taken]) if taken else []
-    for kind, rule in rules:
-        for found in rule.finditer(text):
-            start, end = found.span()
+    for kind, spans in suspects:
+        for start, end in spans:
             earlier = int(np.searchsorted([s for s, _ in taken], end)) if taken else 0
-            if (kind != "secret" or re.search("[0-9]", found[0])) and not (earlier and ends[earlier - 1] > start):
-                out.append((KINDS.index(kind), start, end, _votes(kind, text, start, end), _traits(found[0])))
+            if (kind != "secret" or re.search("[0-9]", text[start:end])) and not (earlier and ends[earlier - 1] > start):
+                out.append((KINDS.index(kind), start, end, _votes(kind, text, start, end), _traits(text[start:end])))
     return out
 
 

@@ -172,6 +172,13 @@ def test_personal_data(spark, odd):
     assert personal_data(odd.limit(0)).count() == 0
 
 
+def test_names_are_found_by_their_context(spark):
+    # Made-up people.
+    lines = ["Hello, my name is Priya Sharma.", "Please contact Dr Olu Adeyemi Bello today", "Dear Customer, contact Us or the Office"]
+    found = {r.doc_id: r.text for r in personal_data(table(spark, enumerate(lines)), mask=True).collect()}
+    assert [found[k] for k in range(3)] == ["Hello, my name is [NAME].", "Please contact [NAME] today", lines[2]]
+
+
 def test_source_mix(spark):
     rows = table(spark, [(k, text(k, 5 + k % 40)) for k in range(600)] + [(700, None), (701, "")])
     first, again = (sorted(map(tuple, source_mix(rows.repartition(n)).select("doc_id", "copies", "taken").collect())) for n in (2, 5))
