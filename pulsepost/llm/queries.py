@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsepost.llm import language_model, licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, vector_search
+from pulsepost.llm import filter_audit, language_model, licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, vector_search
 from pulsepost.sources.tables import read_table
 
 #: The least score of a document of good quality.
@@ -73,3 +73,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(5) == 1, F.lit(False))
     scores = language_model.katz_scores(read_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order they can run in."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
