@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsepost.llm import filter_audit, language_model, licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, vector_search
+from pulsepost.llm import filter_audit, language_model, licenses, near_copies, personal_data, quality, repeats, source_mix, template_leaks, token_alignment, vector_search
 from pulsepost.sources.tables import read_table
 
 #: The least score of a document of good quality.
@@ -78,3 +81,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove from each source, in every order they can run in."""
     return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary align in every document.
+
+    ``tokenizers`` is the folder of both vocabularies, by default that of TOKENIZER_DIR.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    first = partial(token_alignment.byte_level, os.path.join(tokenizers, "byte_bpe_50k.json"))
+    second = partial(token_alignment.sentence_pieces, os.path.join(tokenizers, "piece_bpe_32k.model"))
+    return token_alignment.token_alignment(read_table(spark, folder, "documents"), first, second)
