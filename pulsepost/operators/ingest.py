@@ -96,19 +96,21 @@ def quarantine_records(records: DataFrame, value_col: str = "value") -> DataFram
     return checked.filter(F.col("reason").isNotNull()).select(*keep, "reason", "value")
 
 
-def flatten_statuses(statuses: DataFrame, json_col: str = "status_json", keep: Sequence[str] = ()) -> DataFrame:
+def flatten_statuses(statuses: DataFrame, json_col: str = "status_json", keep: Sequence[str] = (), id_col: str | None = None) -> DataFrame:
     """Raw timeline statuses to the five fields of a post message.
 
     The status is parsed once under the status schema. ``lang`` is 'unknown' only
     when the ``language`` key is absent; an explicit null stays NULL.
     ``created_at`` is re-rendered in UTC the way the publisher prints a time.
     Hashtags keep their order, case and repeats. A status that is not one JSON
-    object gives NULL in all five fields and ``parsed = false``.
+    object gives NULL in all five fields and ``parsed = false``. ``id_col`` names a column
+    for the status's id, which is left out by default.
     """
     text = F.col(json_col)
     rows = statuses.select(F.struct(*keep).alias("_kept") if keep else F.lit(None).alias("_kept"), text.alias("_text"), F.array_contains(F.json_object_keys(text), "language").alias("_has_language"))
     parsed = _materialise(_parsed(rows, STATUS), _time=parse_event_time("created_at"))
-    values = {
+    values = {id_col: F.col("id")} if id_col else {}
+    values |= {
         "username": F.col("account.username"),
         "content": F.col("content"),
         "lang": F.when(F.col("language").isNotNull() | F.col("_has_language"), F.col("language")).otherwise(F.lit("unknown")),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsepost.functions.text import sentiment_name
-from pulsepost.operators import corpus, reports, sentiment
+from pulsepost.operators import corpus, reports, sentiment, statuses
 from pulsepost.operators.ingest import decode_posts, encode_posts, flatten_statuses
 from pulsepost.plans.corpus import clean_rows, cleaned_text, prepare, trained_model
 from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts
@@ -20,6 +20,7 @@ from pulsepost.schemas import MESSAGE
 from pulsepost.session import run_folder, shared_root
 from pulsepost.sources.csv import read_labelled_csv
 from pulsepost.sources.folders import append_folder, read_folder, replace_folder
+from pulsepost.sources.snapshots import read_snapshot, write_snapshot
 from pulsepost.sources.tables import read_table
 
 # Publish ---------------------------------------------------------------------
@@ -86,6 +87,35 @@ def publish_statuses_query(spark: SparkSession, folder: str) -> DataFrame:
     return published_messages(read_folder(spark, f"{root}/topic"))
 
 
+# Current statuses ------------------------------------------------------------
+
+
+def apply_status_events(events: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Bring the stored table of statuses up to date with a part of the feed and return it.
+
+    The parts may overlap or come in any order. Versions that are no JSON object with
+    an id are added to the quarantine with their event_seq and change nothing.
+    """
+    spark = events.sparkSession
+    shared_root(spark)
+    versions = statuses.status_versions(events)
+    changed = statuses.changes(versions, events).checkpoint()
+    append_folder(versions.where("NOT readable").select("event_seq", "status_json"), quarantine_path)
+    stored = read_snapshot(spark, table_path, statuses.STATE)
+    write_snapshot(changed if stored is None else statuses.updated(stored, changed), table_path)
+    return statuses.current(read_snapshot(spark, table_path, statuses.STATE))
+
+
+def current_statuses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the table of statuses from the first half of a folder's feed, then apply the other half to it."""
+    root = run_folder(spark, "statuses")
+    feed = read_table(spark, folder, "status_feed")
+    middle = feed.agg(F.percentile_approx("event_seq", 0.5)).first()[0]
+    before = F.col("event_seq") <= F.lit(middle)
+    apply_status_events(feed.where(before), f"{root}/statuses", f"{root}/quarantine")
+    return apply_status_events(feed.where(~before), f"{root}/statuses", f"{root}/quarantine")
+
+
 # Land ------------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ comma continue the CTE chain of ``_posts.sql`` (topic queries) or
 ``_corpus.sql`` (corpus queries).
 """
 
+import re
 from importlib import resources
 
 
@@ -36,7 +37,7 @@ def _sql_list(words: list[str]) -> str:
 def reference_sql(name: str) -> str | None:
     """The SQL of a query; None for text features where Spark's stop words can't be read."""
     body = _text(f"{name}.sql")
-    if body.lstrip().startswith("WITH"):
+    if re.sub(r"(?m)^--.*\n", "", body).lstrip().startswith("WITH"):
         return body
     if name in BOTH_PREFIXES:
         corpus = _text("_corpus.sql")

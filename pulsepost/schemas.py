@@ -35,9 +35,10 @@ MESSAGE = T.StructType(
     ]
 )
 
-# The fields of a raw timeline status that the publisher reads.
+# The fields of a raw timeline status that the jobs read.
 STATUS = T.StructType(
     [
+        T.StructField("id", _S),
         T.StructField("account", T.StructType([T.StructField("username", _S)])),
         T.StructField("content", _S),
         T.StructField("language", _S),
