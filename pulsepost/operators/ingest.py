@@ -35,22 +35,23 @@ def _materialise(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def decode_posts(
-    records: DataFrame, schema: T.StructType = POST, value_col: str = "value", carry: Sequence[str] = ()
+    records: DataFrame, schema: T.StructType = POST, value_col: str = "value", carry: Sequence[str] = (), drop_bad: bool = False
 ) -> DataFrame:
     """Decode message bytes under ``schema``, keeping the record key and ``carry`` columns.
 
     The bytes are read as UTF-8 and parsed as strict JSON: a missing key gives
     NULL, a number in a string field gives its JSON text, undeclared keys are
     ignored. A NULL, empty or malformed payload, or JSON that is not an object,
-    gives NULL in every field. Pass :data:`pulsepost.schemas.WIDE` for the
-    seven-field inspection schema.
+    gives NULL in every field, or no row with ``drop_bad``. Pass
+    :data:`pulsepost.schemas.WIDE` for the seven-field inspection schema.
 
     The parsed struct is expanded with ``inline``: the Generate node keeps
     later filters on decoded fields (language, time) above the parse, so each
     payload is parsed once instead of once per filter reference.
     """
     keep = _record_key(records) + [c for c in carry if c not in RECORD_KEY]
-    return _parsed(records.select(*keep, payload_text(value_col).alias("_text")), schema).select(*keep, *schema.names)
+    decoded = _parsed(records.select(*keep, payload_text(value_col).alias("_text")), schema)
+    return (decoded.where("parsed") if drop_bad else decoded).select(*keep, *schema.names)
 
 
 def _parsed(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsepost.functions.time import utc_date
+from pulsepost.operators.windows import window_counts
 
 
 def dedupe_series(series: DataFrame, key: str) -> DataFrame:
@@ -105,6 +106,34 @@ def active_users_posts(post_lengths: DataFrame, more_than: int = 3) -> DataFrame
     )
 
 
+def post_totals(posts: DataFrame) -> DataFrame:
+    """Posts and distinct users by day, by language and overall: level, date, lang, n_posts, n_users.
+
+    ``level`` ('day', 'language' or 'all') says what a row totals, so the NULL date of
+    posts without a time can't be taken for a total. ``posts`` has event_time, lang and
+    username. They are added up by day, language and user once; the three levels come
+    from those sums in one pass. Without any posts, only the 'all' row remains.
+    """
+    unknown = lambda c: F.coalesce(F.col(c), F.lit("unknown")).alias(c)
+    by_user = posts.groupBy(utc_date("event_time").alias("date"), unknown("lang"), unknown("username")).agg(F.count(F.lit(1)).alias("n"))
+    # Grouping sets give no total for an empty table, so a row without posts or user takes part.
+    nobody = posts.sparkSession.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in by_user.dtypes[:3]), F.lit(0).cast("long").alias("n"))
+    sums = by_user.unionByName(nobody).groupingSets([["date"], ["lang"], []], "date", "lang")
+    totals = sums.agg(F.grouping_id().alias("left_out"), F.sum("n").alias("n_posts"), F.countDistinct("username").alias("n_users"))
+    level = F.when(F.col("left_out") == 1, "day").when(F.col("left_out") == 2, "language").otherwise("all")
+    return totals.select(level.alias("level"), "date", "lang", "n_posts", "n_users").where("n_posts > 0 OR level = 'all'")
+
+
+def range_reports(posts: DataFrame) -> DataFrame:
+    """Daily activity by language and active users over ``posts`` in one table: report, date, name, total.
+
+    ``posts`` are those of the dates wanted, with event_time, lang and username.
+    """
+    daily = daily_by_language(window_counts(posts)).select(F.lit("daily_by_language").alias("report"), "date", F.col("lang").alias("name"), F.col("total_toots").alias("total"))
+    users = active_users(window_counts(posts, key="username"))
+    return daily.unionByName(users.select(F.lit("active_users").alias("report"), F.lit(None).cast("date").alias("date"), F.col("username").alias("name"), F.col("toot_count").alias("total")))
+
+
 def stage_counts(tables: list[tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
     """Row counts of named stages as (stage, n_rows).
 

@@ -15,7 +15,7 @@ from pulsepost.functions.text import sentiment_name
 from pulsepost.operators import corpus, reports, sentiment, statuses
 from pulsepost.operators.ingest import decode_posts, encode_posts, flatten_statuses
 from pulsepost.plans.corpus import clean_rows, cleaned_text, prepare, trained_model
-from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts
+from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts, landed_posts_table
 from pulsepost.schemas import MESSAGE
 from pulsepost.session import run_folder, shared_root
 from pulsepost.sources.csv import read_labelled_csv
@@ -137,6 +137,16 @@ def land_decoded_posts_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landed_daily_reports(spark: SparkSession, folder: str, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
+    """Land a folder's posts by date, then report on the dates from ``first_date`` to ``last_date``, both included.
+
+    Only those dates are read; without bounds all are. Posts without a date never count.
+    """
+    path = f"{run_folder(spark, 'landed')}/posts"
+    land_posts(landed_posts(spark, folder), path)
+    return reports.range_reports(landed_posts_table(spark, path, first_date=first_date, last_date=last_date))
+
+
 def quarantine_messages_query(spark: SparkSession, folder: str) -> DataFrame:
     """Set undecodable topic records aside in a table of their own and return it."""
     path = f"{run_folder(spark, 'quarantine')}/messages"

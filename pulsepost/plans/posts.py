@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsepost.functions.text import code_points
-from pulsepost.operators import approx, reports, windows
+from pulsepost.operators import approx, hashtags, reports, windows
 from pulsepost.operators.ingest import (
     decode_posts,
     filter_language,
@@ -21,7 +22,7 @@ from pulsepost.operators.ingest import (
     with_event_date,
     with_event_time,
 )
-from pulsepost.schemas import WIDE
+from pulsepost.schemas import MESSAGE, WIDE
 from pulsepost.sources.tables import read_table
 from pulsepost.sources.topic import distinct_records
 
@@ -196,6 +197,19 @@ def active_users_posts(spark: SparkSession, folder: str, more_than: int = 3) ->
     return reports.active_users_posts(english_post_lengths(spark, folder), more_than)
 
 
+def hashtag_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each hashtag was used each day, its rank that day and the change from the day before."""
+    tagged = StructType([MESSAGE[c] for c in ("username", "created_at", "hashtags")])
+    posts = with_event_time(decode_posts(topic_records(spark, folder), schema=tagged)).drop("created_at")
+    return hashtags.hashtag_trends(distinct_records(posts.where("event_time IS NOT NULL AND size(hashtags) > 0")))
+
+
+def post_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and distinct users by day, by language and overall."""
+    posts = decode_posts(topic_records(spark, folder), drop_bad=True).drop("content")
+    return reports.post_totals(distinct_records(with_event_time(posts).drop("created_at")))
+
+
 # Sketches --------------------------------------------------------------------
 
 
