@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsepost.functions.text import code_points
-from pulsepost.operators import approx, hashtags, reports, windows
+from pulsepost.operators import approx, hashtags, mentions, reports, windows
 from pulsepost.operators.ingest import (
     decode_posts,
     filter_language,
@@ -23,6 +23,7 @@ from pulsepost.operators.ingest import (
     with_event_time,
 )
 from pulsepost.schemas import MESSAGE, WIDE
+from pulsepost.session import shared_root
 from pulsepost.sources.tables import read_table
 from pulsepost.sources.topic import distinct_records
 
@@ -210,6 +211,16 @@ def post_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.post_totals(distinct_records(with_event_time(posts).drop("created_at")))
 
 
+def mention_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank every account by who mentions it, over all posts that state their author."""
+    posts = decode_posts(topic_records(spark, folder), schema=StructType([MESSAGE[c] for c in ("username", "content")])).where("username IS NOT NULL")
+    # Links are distinct, so copies of a record change nothing.
+    shared_root(spark)
+    links = mentions.mention_links(posts).checkpoint()
+    accounts = posts.select("username").union(links.select("target")).distinct()
+    return mentions.mention_rank(accounts, links)
+
+
 # Sketches --------------------------------------------------------------------
 
 
