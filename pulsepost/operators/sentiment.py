@@ -10,7 +10,7 @@ the same rows always gives the same vocabulary.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
@@ -21,30 +21,29 @@ from pulsepost.functions.text import clean_text, sentiment_name
 from pulsepost.operators.features import remove_stop_words, tokens, vocabulary
 
 
-def train(
-    df: DataFrame,
-    text_col: str = "text_clean",
-    label_col: str = "label",
-    vocab_size: int = 10_000,
-    max_iter: int = 20,
-    reg: float = 0.01,
-    elastic_net: float = 0.0,
-    tol: float = 1e-6,
-    threshold: float = 0.5,
-) -> PipelineModel:
-    """Fit the five-stage pipeline on ``df`` (the training rows only).
+def fit_features(df: DataFrame, vocab_size: int = 10_000) -> tuple[list, DataFrame]:
+    """Fit the four feature stages on ``df`` (text_clean, label) and return them with its rows as features.
 
-    The vocabulary terms (at most ``vocab_size`` strings) are the one thing
-    brought to the driver, as the term-count stage needs them.
+    The rows are persisted; unpersist them after use. The vocabulary terms (at most
+    ``vocab_size`` strings) are the one thing brought to the driver, as the term-count
+    stage needs them.
     """
-    data = df.select(F.col(text_col).alias("text_clean"), F.col(label_col).cast("double").alias("label"))
-    words = remove_stop_words(tokens(data))
+    words = remove_stop_words(tokens(df))
     vocab = [r.term for r in vocabulary(words, vocab_size=vocab_size).orderBy("term_index").collect()]
     tokenizer = Tokenizer(inputCol="text_clean", outputCol="words")
     remover = StopWordsRemover(inputCol="words", outputCol="filtered_words", caseSensitive=False)
     counts = CountVectorizerModel.from_vocabulary(vocab, inputCol="filtered_words", outputCol="raw_features")
-    idf = IDF(inputCol="raw_features", outputCol="features")
-    lr = LogisticRegression(
+    counted = counts.transform(words).select("raw_features", "label").persist()
+    idf = IDF(inputCol="raw_features", outputCol="features").fit(counted)
+    rows = idf.transform(counted).select("features", "label").persist()
+    rows.count()
+    counted.unpersist()
+    return [tokenizer, remover, counts, idf], rows
+
+
+def logistic_regression(reg: float = 0.01, max_iter: int = 20, elastic_net: float = 0.0, tol: float = 1e-6, threshold: float = 0.5) -> LogisticRegression:
+    """The unfitted classifier of the sentiment model."""
+    return LogisticRegression(
         featuresCol="features",
         labelCol="label",
         maxIter=max_iter,
@@ -55,12 +54,19 @@ def train(
         standardization=True,
         fitIntercept=True,
     )
-    featurised = counts.transform(words).select("raw_features", "label").persist()
+
+
+def train(df: DataFrame, text_col: str = "text_clean", label_col: str = "label", vocab_size: int = 10_000, classifier: Estimator | None = None) -> PipelineModel:
+    """Fit the five-stage pipeline on ``df`` (the training rows only).
+
+    ``classifier`` takes the place of :func:`logistic_regression` with its defaults.
+    """
+    data = df.select(F.col(text_col).alias("text_clean"), F.col(label_col).cast("double").alias("label"))
+    stages, rows = fit_features(data, vocab_size)
     try:
-        fitted = Pipeline(stages=[idf, lr]).fit(featurised)
+        return PipelineModel(stages=[*stages, (classifier or logistic_regression()).fit(rows)])
     finally:
-        featurised.unpersist()
-    return PipelineModel(stages=[tokenizer, remover, counts, *fitted.stages])
+        rows.unpersist()
 
 
 STAGE_COLUMNS = ("text_clean", "words", "filtered_words", "raw_features", "features", "rawPrediction", "prediction", "probability")

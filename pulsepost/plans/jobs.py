@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsepost.functions.text import sentiment_name
-from pulsepost.operators import corpus, reports, sentiment, statuses
+from pulsepost.operators import corpus, reports, selection, sentiment, statuses
 from pulsepost.operators.ingest import decode_posts, encode_posts, flatten_statuses
-from pulsepost.plans.corpus import clean_rows, cleaned_text, prepare, trained_model
+from pulsepost.plans.corpus import clean_rows, cleaned_text, prepare, split_rows, trained_model
 from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts, landed_posts_table
 from pulsepost.schemas import MESSAGE
 from pulsepost.session import run_folder, shared_root
@@ -221,6 +221,28 @@ def train_job(
     )
 
 
+def select_model(sided: DataFrame, model_path: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Choose a classifier on side 'train' of ``sided``, fit it on that whole side and save it.
+
+    ``sided`` has ids, text_clean, label and side. Returns one row for each candidate:
+    candidate, cv_accuracy, cv_f1, chosen, test_accuracy and test_f1. Side 'test' is
+    scored once, with the chosen model; the others have NULL there.
+    """
+    train, test = (sided.where(F.col("side") == side) for side in ("train", "test"))
+    models = selection.candidates()
+    scores = selection.cross_validated(train, models, folds, seed)
+    chosen = selection.best(scores)
+    sentiment.save_model(sentiment.train(train, classifier=models[chosen]), model_path)
+    tested = sentiment.evaluate(sentiment.score(sentiment.load_model(model_path), test, "text_clean", clean=False)).first()
+    rows = [(name, s["accuracy"], s["f1"], name == chosen, *((tested.accuracy, tested.f1) if name == chosen else (None, None))) for name, s in scores.items()]
+    return sided.sparkSession.createDataFrame(rows, "candidate string, cv_accuracy double, cv_f1 double, chosen boolean, test_accuracy double, test_f1 double")
+
+
+def model_selection_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose, fit and save the classifier for a folder's labelled corpus."""
+    return select_model(split_rows(spark, folder), f"{run_folder(spark, 'selection')}/model")
+
+
 def predict_job(spark: SparkSession, model_path: str, probes: DataFrame, table_path: str) -> DataFrame:
     """Load the saved model, clean and score the probe texts, replace the predictions table.
 
