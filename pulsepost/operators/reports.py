@@ -26,6 +26,19 @@ def dedupe_series(series: DataFrame, key: str) -> DataFrame:
     return series.dropDuplicates(["window_start", key])
 
 
+def missing_counts(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """Where a stored count series falls short of the true one.
+
+    Returns window_start, window_end, lang, stored_count (0 without a stored row),
+    true_count and missing, for windows whose counts differ. Rows that the stored
+    series holds twice are read once.
+    """
+    before = dedupe_series(stored, "lang").select(F.col("window_start").alias("_start"), F.col("lang").alias("_lang"), F.col("count").alias("_count"))
+    both = true.join(before, (F.col("window_start") == F.col("_start")) & (F.col("lang") == F.col("_lang")), "left")
+    counted = both.select("window_start", "window_end", "lang", F.coalesce("_count", F.lit(0).cast("long")).alias("stored_count"), F.col("count").alias("true_count"))
+    return counted.withColumn("missing", F.col("true_count") - F.col("stored_count")).where("missing != 0")
+
+
 def with_report_date(series: DataFrame) -> DataFrame:
     return series.withColumn("date", utc_date("window_start"))
 

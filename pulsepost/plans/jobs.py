@@ -16,7 +16,7 @@ from pulsepost.operators import corpus, reports, selection, sentiment, statuses
 from pulsepost.operators.ingest import decode_posts, encode_posts, flatten_statuses
 from pulsepost.plans.corpus import clean_rows, cleaned_text, prepare, split_rows, trained_model
 from pulsepost.plans.posts import active_users, bad_messages, english_window_avg_length, english_window_counts, landed_posts, landed_posts_table
-from pulsepost.schemas import MESSAGE
+from pulsepost.schemas import COUNT_SERIES, MESSAGE
 from pulsepost.session import run_folder, shared_root
 from pulsepost.sources.csv import read_labelled_csv
 from pulsepost.sources.folders import append_folder, read_folder, replace_folder
@@ -182,6 +182,24 @@ def batch_reports(counts: DataFrame, lengths: DataFrame, output_root: str, more_
     return out
 
 
+def repair_series(counts_path: str, lengths_path: str, counts: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Replace both stored series by the true ones and return what the count series lacked.
+
+    The stored series, tables of snapshots, lack posts that came too late for the stream
+    and windows that it never closed. ``counts`` and ``lengths`` are the series over all
+    records. Each becomes the next version of its table in one step, so readers never
+    see half a repair, and the version before it stays.
+    """
+    spark = counts.sparkSession
+    shared_root(spark)
+    counts = counts.checkpoint()
+    stored = read_snapshot(spark, counts_path, COUNT_SERIES)
+    missing = reports.missing_counts(counts.limit(0) if stored is None else stored, counts).checkpoint()
+    write_snapshot(counts, counts_path)
+    write_snapshot(lengths, lengths_path)
+    return missing
+
+
 # Sentiment -------------------------------------------------------------------
 
 
