@@ -28,6 +28,9 @@ LEAST = 75
 BANDS, ROWS = 64, 6
 #: A prime of at least BANDS * ROWS slots, so that every step visits all of them.
 SLOTS = 389
+#: The slots of each band in turn. A shingle visits slots at a fixed step, so in texts of
+#: few shingles neighbouring slots depend on each other; slots dealt at random don't.
+DEALT = np.random.default_rng(389).permutation(SLOTS)[: BANDS * ROWS]
 #: The most documents and shingles, on average, in one block of a comparison.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 400, 400_000
 #: Bits that mark candidates before their texts are shuffled: 8 MB.
@@ -76,14 +79,19 @@ def super_min_hash(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return least
 
 
+def band_codes(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One row of BANDS codes for each set of shingles; sets that agree in all slots of a band share its code."""
+    ranks = super_min_hash(shingles, begin)[:, DEALT].reshape(-1, BANDS, ROWS)
+    bands = ranks[:, :, 0].copy()
+    for k in range(1, ROWS):
+        bands = mix(bands) ^ ranks[:, :, k]
+    return mix(mix(bands) + np.arange(BANDS, dtype=np.uint64))
+
+
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in blocks(batches):
         shingles, begin = shingle_sets(rows.column("text"))
-        ranks = super_min_hash(shingles, begin)[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
-        bands = ranks[:, :, 0].copy()
-        for k in range(1, ROWS):
-            bands = mix(bands) ^ ranks[:, :, k]
-        bands = mix(mix(bands) + np.arange(BANDS, dtype=np.uint64))
+        bands = band_codes(shingles, begin)
         total = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles, salt)))) for salt in (400, 401)]
         yield pa.record_batch(
             {
