@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as posts carry it: date, a space or 'T', time, an optional
 # fraction of up to six digits and an optional 'Z' or +HH:MM / -HH:MM zone.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -64,6 +64,7 @@ def test_parse_event_time(spark):
         "not a time": None,
         "04/05/2026 12:00": None,
         "2026-13-04 12:00:05": None,
+        "2026-05-04 12:00:05\n": None,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
     got = {r.t: r.ts for r in df.select("t", parse_event_time("t").alias("ts")).collect()}
