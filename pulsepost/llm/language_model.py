@@ -33,8 +33,10 @@ from pulsepost.llm.words import BLOCK, Words, blocks, mix
 
 #: Counts up to this size are discounted.
 SMALL = 5
-#: Slices of a partition's words, which are counted one after another.
-SLICES = 4
+#: About how many words are counted at a time. A partition's words are dealt into slices of that size.
+SLICE = 1 << 19
+#: How many sums a task gathers before it hands them on, and the most texts in a row of its result.
+GATHERED, ROW = 1 << 20, 1 << 14
 #: Words with more than one in FREQUENT of all tokens count as frequent, so there are fewer than that.
 FREQUENT = 4096
 #: Codes of the end of a text as a word, and of its beginning as a context.
@@ -91,7 +93,7 @@ def _pairs_of(rows: Iterable[bytes]) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _occurrences(parts: int, frequent: np.ndarray):
+def _occurrences(parts: int, slices: int, frequent: np.ndarray):
     """Every word and end of a text with the word before it and how often the text has both, dealt by word, or by pair if the word is frequent."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +113,9 @@ def _occurrences(parts: int, frequent: np.ndarray):
             first = _starts(word, context, text)
             times = np.diff(np.append(first, len(word)))
             word, context, text = word[first], context[first], text[first]
-            part = (mix(np.where(np.isin(word, frequent), word ^ mix(context), word)) % np.uint64(parts * SLICES)).astype(np.int32)
+            part = (mix(np.where(np.isin(word, frequent), word ^ mix(context), word)) % np.uint64(parts * slices)).astype(np.int32)
             ids, learns = rows.column("doc_id").to_numpy(), rows.column("learns").to_numpy(zero_copy_only=False)
-            found = [(k, _packed(*columns)) for k, columns in _dealt(part, parts * SLICES, word, context, ids[text], learns[text], times)]
+            found = [(k, _packed(*columns)) for k, columns in _dealt(part, parts * slices, word, context, ids[text], learns[text], times)]
             part, piece = (pa.array([f(k) for k, _ in found], pa.int32()) for f in (lambda k: k % parts, lambda k: k // parts))
             yield pa.record_batch([part, piece, pa.array([d for _, d in found], pa.binary())], names=["part", "slice", "data"])
 
@@ -168,32 +170,48 @@ def _counts(frequent: np.ndarray, learned_of: np.ndarray, word: np.ndarray, cont
     return texts, learned, (np.repeat(context[backs], times[backs]), np.repeat(doc[backs], times[backs])), tally
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The packed rows of one slice after another, from rows sorted by slice."""
+    held, last = [], None
+    for rows in batches:
+        for piece, data in zip(rows.column("slice").to_pylist(), rows.column("data")):
+            if held and piece != last:
+                yield held
+                held = []
+            held.append(data.as_py())
+            last = piece
+    if held:
+        yield held
+
+
 def _counted(parts: int, frequent: np.ndarray, learned_of: np.ndarray):
-    """Count the pairs of a partition, some at a time to save memory.
+    """Count the pairs of a partition, a slice at a time.
 
-    Gives rows of four kinds: ``text``, ``learned`` and ``asked`` (both dealt by
-    context), and ``sizes``, as :func:`_counts` finds them.
+    Gives packed rows of three kinds: ``text``, ``learned`` and ``asked`` (both dealt
+    by context), as :func:`_counts` finds them. Rows of a fourth kind have ``sizes``.
     """
 
-    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed: dict[int, list[bytes]] = {}
-        for rows in batches:
-            for piece, data in zip(rows.column("slice").to_pylist(), rows.column("data").to_pylist()):
-                packed.setdefault(piece, []).append(data)
-        if not packed:
-            return
-        texts = learned = asked = sizes = None
-        while packed:
-            some = _counts(frequent, learned_of, *_pairs_of(packed.popitem()[1]))
-            texts, learned = (new if old is None else _sums(*map(np.concatenate, zip(old, new))) for old, new in zip((texts, learned), some))
-            asked = some[2] if asked is None else tuple(map(np.concatenate, zip(asked, some[2])))
-            sizes = some[3] if sizes is None else sizes + some[3]
-        del some
-        found = [("text", 0, pickle.dumps(texts)), ("sizes", 0, pickle.dumps(sizes))]
+    def packed(texts: tuple, learned: tuple, asked: tuple, sizes: np.ndarray) -> pa.RecordBatch:
+        found = [("text", 0, None, pickle.dumps(tuple(c[k : k + ROW] for c in texts))) for k in range(0, len(texts[0]), ROW)]
+        found.append(("sizes", 0, sizes.tolist(), None))
         for kind, rows in (("learned", learned), ("asked", asked)):
-            found += [(kind, k, pickle.dumps(columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
-        kinds, part, data = zip(*found)
-        yield pa.record_batch([pa.array(kinds), pa.array(part, pa.int32()), pa.array(data, pa.binary())], names=["kind", "part", "data"])
+            found += [(kind, k, None, pickle.dumps(columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
+        types = pa.string(), pa.int32(), pa.list_(pa.int64()), pa.binary()
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), types)], names=["kind", "part", "sizes", "data"])
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for rows in _slices(batches):
+            some = _counts(frequent, learned_of, *_pairs_of(rows))
+            if held:
+                texts, learned = (_sums(*map(np.concatenate, zip(*both))) for both in zip(held[:2], some[:2]))
+                some = texts, learned, tuple(map(np.concatenate, zip(held[2], some[2]))), held[3] + some[3]
+            held = some
+            if sum(len(columns[0]) for columns in held[:3]) > GATHERED:
+                yield packed(*held)
+                held = None
+        if held:
+            yield packed(*held)
 
     return emit
 
@@ -254,12 +272,12 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
     often = sorted((row.word % 2**64, row.learned) for row in often)
     frequent, learned_of = np.array([w for w, _ in often], np.uint64), np.array([n for _, n in often], np.int64)
 
-    dealt = texts.mapInArrow(_occurrences(parts, frequent), "part int, slice int, data binary").repartition(parts, "part")
-    counted = stored(dealt.mapInArrow(_counted(parts, frequent, learned_of), "kind string, part int, data binary"), "counts")
+    slices = max(1, round(total / parts / SLICE))
+    dealt = texts.mapInArrow(_occurrences(parts, slices, frequent), "part int, slice int, data binary").repartitionById(parts, "part").sortWithinPartitions("slice")
+    counted = stored(dealt.mapInArrow(_counted(parts, frequent, learned_of), "kind string, part int, sizes array<long>, data binary"), "counts")
 
-    of_word, of_pair = np.array(of_word, np.int64), np.zeros(SMALL + 2, np.int64)
-    for row in counted.where("kind = 'sizes'").select("data").toLocalIterator():
-        of_pair = of_pair + pickle.loads(row.data)
+    of_word = np.array(of_word, np.int64)
+    of_pair = np.array(counted.agg(*(F.coalesce(F.sum(F.col("sizes")[size]), F.lit(0)) for size in range(SMALL + 2))).first(), np.int64)
     keep = discounts(of_word)
     left = 1 + float(np.sum(np.arange(1, SMALL + 1) * (1 - keep) * of_word[1:-1]))
     model = Discounts(tokens, distinct, keep, discounts(of_pair), left)
@@ -286,7 +304,7 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, n_known long, base double, score double"
     sums = counted.where("kind = 'text'").select("data").mapInArrow(text_sums, schema)
-    weights = counted.where("kind IN ('learned', 'asked')").repartition(parts, "part").select("kind", "data").mapInArrow(backed_off, "doc_id long, score double")
+    weights = counted.where("kind IN ('learned', 'asked')").repartitionById(parts, "part").select("kind", "data").mapInArrow(backed_off, "doc_id long, score double")
     zero = F.lit(0).cast("long")
     weights = weights.select("doc_id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "score")
     share = float(np.log10(model.tokens + 0.5 * (model.words + 1)))

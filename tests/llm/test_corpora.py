@@ -66,7 +66,8 @@ def test_repeats(spark, odd):
     assert without_repeats(odd.limit(0)).count() == 0
 
 
-def test_language_model(spark, odd):
+def test_language_model(spark, odd, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE", 50)  # several slices in a partition
     assert language_model.katz_scores(odd.limit(0), F.lit(True)).count() == 0
     texts = {k: text(k, 30 + k) for k in range(60)} | {60: None, 61: "a unknown b"}
     found = {r.doc_id: r for r in language_model.katz_scores(table(spark, texts.items()), F.col("doc_id") < 50).collect()}
