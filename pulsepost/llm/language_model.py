@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsepost.llm.tables import partitions, stored
-from pulsepost.llm.words import BLOCK, Words, blocks, mix
+from pulsepost.llm.words import Words, blocks, mix
 
 #: Counts up to this size are discounted.
 SMALL = 5
@@ -97,7 +97,7 @@ def _occurrences(parts: int, slices: int, frequent: np.ndarray):
     """Every word and end of a text with the word before it and how often the text has both, dealt by word, or by pair if the word is frequent."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in blocks(batches, most=BLOCK // 8):
+        for rows in blocks(batches):
             words = Words(rows.column("text"))
             n, counts = rows.num_rows, words.counts()
             ends = words.bounds[1:] + np.arange(n)
@@ -192,7 +192,9 @@ def _counted(parts: int, frequent: np.ndarray, learned_of: np.ndarray):
     """
 
     def packed(texts: tuple, learned: tuple, asked: tuple, sizes: np.ndarray) -> pa.RecordBatch:
-        found = [("text", 0, None, pickle.dumps(tuple(c[k : k + ROW] for c in texts))) for k in range(0, len(texts[0]), ROW)]
+        doc, *sums = texts
+        step = np.diff(doc, prepend=doc[:1]).view(np.uint64)
+        found = [("text", 0, None, pickle.dumps((doc[k], _narrow(step[k + 1 : k + ROW]), *(c[k : k + ROW] for c in sums)))) for k in range(0, len(doc), ROW)]
         found.append(("sizes", 0, sizes.tolist(), None))
         for kind, rows in (("learned", learned), ("asked", asked)):
             found += [(kind, k, None, pickle.dumps(columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
@@ -285,7 +287,8 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
     def text_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for data in rows.column("data").to_pylist():
-                doc, score, base, n = pickle.loads(data)
+                doc, step, score, base, n = pickle.loads(data)
+                doc = np.cumsum(np.append(doc, step.astype(np.int64)))
                 score = score + n[:, 4 : 4 + SMALL] @ np.log10(model.of_pair) + n[:, 4 + SMALL :] @ np.log10(model.of_word)
                 score += n[:, 3] * np.log10(model.unknown) - n[:, 2] * np.log10(model.tokens + 1)
                 yield pa.record_batch({"doc_id": doc, "n_tokens": n[:, 0].astype(np.int64), "n_known": n[:, 1].astype(np.int64), "base": base, "score": score})
