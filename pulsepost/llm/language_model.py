@@ -302,8 +302,8 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
             context, *stats = _sums(*_unpacked(learned))
             wanted, doc = _unpacked(asked)
             at = np.minimum(np.searchsorted(context, wanted), len(context) - 1)
-            doc, weight = _sums(doc, np.where(context[at] == wanted, model.weights(*stats)[at], 0.0))
-            yield pa.record_batch({"doc_id": doc, "score": weight})
+            # Spark sums them: a sum for each document and task would be as many rows on many tasks.
+            yield pa.record_batch({"doc_id": doc, "score": np.where(context[at] == wanted, model.weights(*stats)[at], 0.0)})
 
     schema = "doc_id long, n_tokens long, n_known long, base double, score double"
     sums = counted.where("kind = 'text'").select("data").mapInArrow(text_sums, schema)
