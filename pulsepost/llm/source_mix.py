@@ -1,10 +1,11 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. A document's expected number of
-copies is its source's target over the source's size, tilted by the document's
-own preference if there is one. The whole copies are certain. For the rest,
-documents are ranked by random odds over inclusion odds, and taken in that order
-until the source's remaining words are filled.
+Each source gets a target number of words. The target over the source's size is
+how many copies its documents get on average. The whole copies are certain. The
+rest are the odds of one more copy, times each document's own preference: longer
+documents are preferred unless told otherwise. Documents are ranked by random odds
+over these inclusion odds, and taken in that order until the source's remaining
+words are filled.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """The target of each source in ``sizes`` (``source``, ``source_size``, ``tilted``).
+    """The target of each source in ``sizes`` (``source``, ``source_size``).
 
     Sources in code point order, null last, take ``weights`` in turn and divide
     ``share`` of all words by them. No target exceeds ``most`` times its source;
@@ -45,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return (
         weighted.withColumn("level", level)
         .withColumn("common", F.min(F.when(~full, F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everything).level)
-        .select("source", "source_size", "tilted", F.when(full, F.col("source_size") * F.lit(float(most))).otherwise(F.col("common") * F.col("weight")).alias("target"))
+        .select("source", "source_size", F.when(full, F.col("source_size") * F.lit(float(most))).otherwise(F.col("common") * F.col("weight")).alias("target"))
     )
 
 
@@ -55,29 +56,32 @@ def source_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     Returns the columns of ``documents`` with ``size`` (words), ``source_size``,
     ``target`` (of the source, in words), ``copies`` and ``taken`` (words taken,
     repeats counted); input columns of these names are replaced. ``preference``
-    names a positive column that tilts the choice within a source.
+    names a positive column by which the odds of a document are multiplied; where
+    it is null or not positive they stay as they are. Without it, a document of n
+    words has preference log2(n + 2).
 
     Null texts have size 0; a null source is a source of its own. Rows alike in
     id and text are taken or left together. The choice depends on ``seed`` and
     the rows alone, so reruns agree. An empty table gives an empty result.
     """
-    tilt = F.coalesce(F.greatest(F.col(preference).cast("double"), F.lit(0.0)), F.lit(1.0)) if preference else F.lit(1.0)
+    own = F.col(preference).cast("double") if preference else None
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    base = documents.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"), F.col("source").cast("string").alias("source"), tilt.alias("tilt"), chance.alias("chance"))
+    base = documents.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"), F.col("source").cast("string").alias("source"), *([own.alias("tilt")] if preference else []), chance.alias("chance"))
+    base = base.withColumn("tilt", F.when((F.col("tilt") > 0) & (F.col("tilt") < float("inf")), F.col("tilt")).otherwise(1.0) if preference else F.log2(F.col("size") + 2))
 
     sized = stored(base.select("source", "size", "tilt", "chance"), "sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("tilt")).alias("tilted"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, share, most), "targets")
 
     def ranked(rows: DataFrame, of: DataFrame) -> DataFrame:
         """Adds the certain copies and the rank, from 0 to 1, of each row for one more."""
         of = of.withColumnRenamed("source", "of")
-        expected = F.least(F.lit(float(most)), F.col("tilt") * F.col("target") / F.col("tilted"))
+        expected = F.least(F.lit(float(most)), F.col("target") / F.col("source_size"))
         left = F.col("expected") - F.col("certain")
-        odds = F.col("chance") / (1 - F.col("chance")) * (1 - left) / left
+        odds = F.col("chance") / (1 - F.col("chance")) * (1 - left) / (left * F.col("tilt"))
         return (
             rows.join(of, F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("expected", F.when(F.col("tilted") > 0, expected).otherwise(0.0))
+            .withColumn("expected", F.when(F.col("source_size") > 0, expected).otherwise(0.0))
             .withColumn("certain", F.floor("expected"))
             .withColumn("rank", F.when(left > 0, odds / (1 + odds)))
         )

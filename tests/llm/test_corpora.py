@@ -190,6 +190,18 @@ def test_source_mix(spark):
     assert source_mix(rows.limit(0)).count() == 0
 
 
+def test_source_mix_prefers_long_documents(spark):
+    # One source keeps half its words; the target is met although long documents are likelier.
+    rows = table(spark, [(k, text(k, 200 if k % 2 else 5)) for k in range(2000)]).withColumn("source", F.lit("a"))
+    mixed = source_mix(rows, share=0.5)
+    taken = {r.long: r.share for r in mixed.groupBy((F.col("size") > 100).alias("long")).agg(F.avg("copies").alias("share")).collect()}
+    assert 0.4 < taken[True] < 0.6 and taken[False] < taken[True] - 0.1
+    assert abs(mixed.agg(F.sum("taken") - F.max("target")).first()[0]) <= 200
+    even = source_mix(rows.withColumn("wish", F.lit(1)), share=0.5, preference="wish")
+    taken = {r.long: r.share for r in even.groupBy((F.col("size") > 100).alias("long")).agg(F.avg("copies").alias("share")).collect()}
+    assert abs(taken[True] - taken[False]) < 0.08
+
+
 def test_quality_learns_from_labels(spark, odd):
     assert isotonic(np.array([0.0, 1.0, 0.0, 1.0]), np.ones(4)).tolist() == [0.0, 0.5, 0.5, 1.0]
     # Made-up junk: every word ends in symbols.
