@@ -187,14 +187,15 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
 def _counted(parts: int, frequent: np.ndarray, learned_of: np.ndarray):
     """Count the pairs of a partition, a slice at a time.
 
-    Gives packed rows of three kinds: ``text``, ``learned`` and ``asked`` (both dealt
-    by context), as :func:`_counts` finds them. Rows of a fourth kind have ``sizes``.
+    Gives packed rows of three kinds: ``text`` (dealt by text), ``learned`` and ``asked``
+    (both dealt by context), as :func:`_counts` finds them. Rows of a fourth kind have ``sizes``.
     """
 
     def packed(texts: tuple, learned: tuple, asked: tuple, sizes: np.ndarray) -> pa.RecordBatch:
-        doc, *sums = texts
-        step = np.diff(doc, prepend=doc[:1]).view(np.uint64)
-        found = [("text", 0, None, pickle.dumps((doc[k], _narrow(step[k + 1 : k + ROW]), *(c[k : k + ROW] for c in sums)))) for k in range(0, len(doc), ROW)]
+        found = []
+        for part, (doc, *sums) in _dealt((mix(texts[0].view(np.uint64)) % np.uint64(parts)).astype(np.int64), parts, *texts):
+            step = np.diff(doc, prepend=doc[:1]).view(np.uint64)
+            found += [("text", part, None, pickle.dumps((doc[k], _narrow(step[k + 1 : k + ROW]), *(c[k : k + ROW] for c in sums)))) for k in range(0, len(doc), ROW)]
         found.append(("sizes", 0, sizes.tolist(), None))
         for kind, rows in (("learned", learned), ("asked", asked)):
             found += [(kind, k, None, pickle.dumps(columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
@@ -285,13 +286,20 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
     model = Discounts(tokens, distinct, keep, discounts(of_pair), left)
 
     def text_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
         for rows in batches:
             for data in rows.column("data").to_pylist():
                 doc, step, score, base, n = pickle.loads(data)
                 doc = np.cumsum(np.append(doc, step.astype(np.int64)))
                 score = score + n[:, 4 : 4 + SMALL] @ np.log10(model.of_pair) + n[:, 4 + SMALL :] @ np.log10(model.of_word)
                 score += n[:, 3] * np.log10(model.unknown) - n[:, 2] * np.log10(model.tokens + 1)
-                yield pa.record_batch({"doc_id": doc, "n_tokens": n[:, 0].astype(np.int64), "n_known": n[:, 1].astype(np.int64), "base": base, "score": score})
+                held.append((doc, n[:, 0], n[:, 1], base, score))
+                waiting += len(doc)
+                if waiting > GATHERED:
+                    held, waiting = [_sums(*map(np.concatenate, zip(*held)))], 0
+        if held:
+            doc, n_tokens, n_known, base, score = _sums(*map(np.concatenate, zip(*held)))
+            yield pa.record_batch({"doc_id": doc, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "base": base, "score": score})
 
     def backed_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, asked = [], []
@@ -306,7 +314,8 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
             yield pa.record_batch({"doc_id": doc, "score": np.where(context[at] == wanted, model.weights(*stats)[at], 0.0)})
 
     schema = "doc_id long, n_tokens long, n_known long, base double, score double"
-    sums = counted.where("kind = 'text'").select("data").mapInArrow(text_sums, schema)
+    # All sums of a text meet in one task, which gives one row for it.
+    sums = counted.where("kind = 'text'").repartitionById(parts, "part").select("data").mapInArrow(text_sums, schema)
     weights = counted.where("kind IN ('learned', 'asked')").repartitionById(parts, "part").select("kind", "data").mapInArrow(backed_off, "doc_id long, score double")
     zero = F.lit(0).cast("long")
     weights = weights.select("doc_id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "score")
