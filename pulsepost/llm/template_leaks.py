@@ -24,8 +24,10 @@ WINDOW, STRIDE = 8, 4
 PASSAGE = WINDOW + STRIDE - 1
 #: The shortest verbatim passage that counts whatever stands around it; of a shorter item, the whole item.
 VERBATIM = 13
-#: Words of a window that must not be placeholders, so that rows of numbers match nothing.
+#: Words of a template passage that must not be placeholders, so that rows of numbers match nothing.
 LITERAL = 4
+#: Items of fewer words than PASSAGE must stand in a document as a whole; those of fewer than SHORTEST could do so by chance.
+SHORTEST = 5
 
 # Mark a name, and another capitalised word, from where it is recognised until it is replaced.
 NAME, CAPITAL = "\u0001", "\u0002"
@@ -64,10 +66,10 @@ def open_template(words: Column, template: Column) -> Column:
     return F.zip_with(words, template, lambda word, kind: F.when(word.startswith(CAPITAL) & ~kind.startswith("<"), "<name>").otherwise(kind))
 
 
-def _windows(stride: int, *views: Column) -> Column:
-    """(``at``, ``window``) for the windows that begin at multiples of ``stride``: their distinct codes in all ``views`` of the same words."""
-    last = F.size(views[0]) - WINDOW
-    codes = lambda at: F.array_distinct(F.array(*(F.xxhash64(F.slice(view, at + 1, F.lit(WINDOW))) for view in views)))
+def _windows(stride: int, *views: Column, width: int = WINDOW) -> Column:
+    """(``at``, ``window``) for the windows that begin at multiples of ``stride``: their distinct codes in all ``views`` of the same words; null for fewer than ``width`` words."""
+    last = F.size(views[0]) - width
+    codes = lambda at: F.array_distinct(F.array(*(F.xxhash64(F.slice(view, at + 1, F.lit(width))) for view in views)))
     each = lambda k: F.transform(codes(k * stride), lambda code: F.struct((k * stride).alias("at"), code.alias("window")))
     return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), F.floor(last / stride).cast("int")), each)))
 
@@ -86,23 +88,28 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     are ignored. Returns ``doc_id``, ``item_id``, ``first_word`` (from 0, within
     the document) and ``words``, the length of the longest passage that both share:
     as a template of at least PASSAGE words with consistent slots, or verbatim but
-    for case with at least VERBATIM words or the whole item. Clean documents have no
-    row.
+    for case with at least VERBATIM words or the whole item. A template passage needs
+    LITERAL ordinary words, and one in any WINDOW words in a row. Clean documents have
+    no row.
 
-    Null and empty texts, rows without an id, and items of fewer than PASSAGE
+    Null and empty texts, rows without an id, and items of fewer than SHORTEST
     words match nothing. Repeated rows give one result. Either table may be empty.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     items = stored(
         benchmark.where("item_id IS NOT NULL").select("item_id", raw_words(F.col("text").cast("string")).alias("marked")).distinct()
-        .where(F.size("marked") >= PASSAGE).select("item_id", plain(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template"), "marked")
+        .where(F.size("marked") >= SHORTEST).select("item_id", plain(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template"), "marked")
         .withColumn("item_open", open_template(F.col("marked"), F.col("item_template"))).drop("marked"),
         "items",
     )
-    literal = lambda view: F.size(F.filter(F.slice(view, F.col("at") + 1, F.lit(WINDOW)), lambda word: ~word.startswith("<"))) >= LITERAL
-    known = [items.select("item_id", F.inline(_windows(1, F.col("item_words"))))]
-    known += [items.select("item_id", view, F.inline(_windows(1, F.col(view)))).where(literal(view)).drop(view) for view in ("item_template", "item_open")]
+    long, short = items.where(F.size("item_words") >= PASSAGE), items.where(F.size("item_words") < PASSAGE)
+    literal = lambda view: F.exists(F.slice(view, F.col("at") + 1, F.lit(WINDOW)), lambda word: ~word.startswith("<"))
+    known = [long.select("item_id", F.inline(_windows(1, F.col("item_words"))))]
+    known += [long.select("item_id", view, F.inline(_windows(1, F.col(view)))).where(literal(view)).drop(view) for view in ("item_template", "item_open")]
+    known.append(short.select("item_id", F.lit(0).alias("at"), F.xxhash64("item_words").alias("window")))
     known = stored(reduce(DataFrame.unionByName, known).distinct().withColumnRenamed("at", "item_at"), "windows")
+    # Short items are looked up at every word of a document, once for each length that they have.
+    widths = [row.n for row in short.select(F.size("item_words").alias("n")).distinct().collect()]
     viewed = lambda table: (
         table.select("doc_id", raw_words(F.col("text")).alias("marked"))
         .select("doc_id", "marked", plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("template"))
@@ -110,7 +117,8 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     met = (
         viewed(texts)
-        .select("doc_id", F.inline(_windows(STRIDE, F.col("words"), F.col("template"), F.col("open"))))
+        .select("doc_id", F.explode(F.array_compact(F.array(_windows(STRIDE, F.col("words"), F.col("template"), F.col("open")), *(_windows(1, F.col("words"), width=n) for n in widths)))).alias("found"))
+        .select("doc_id", F.inline("found"))
         .join(known, "window")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
         .distinct()
@@ -127,9 +135,10 @@ def template_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
     def consistent(run: Column, view: str) -> Column:
+        """Whether each value in the item is one value in the document, between enough ordinary words."""
         slots = F.filter(F.slice("lined", run.at + 1, run.words), lambda slot: slot[view].startswith("<"))
         filled = F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s[view], s.here, s.there))))
-        return filled == F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s[view], s.here))))
+        return (run.words - F.size(slots) >= LITERAL) & (filled == F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s[view], s.here)))))
 
     def as_template(view: str) -> Column:
         runs = _runs(F.transform("lined", lambda s: s[f"item_{view}"] == s[view]))

@@ -162,6 +162,23 @@ def test_an_inconsistent_slot_hides_no_other_leak(spark):
     assert leaked(spark, ask.format(5, 6, 5, 10, 20), ask.replace("yes", "no").format(3, 4, 9, 30, 40)) == {0}
 
 
+def test_questions_full_of_numbers_leak(spark):
+    # Made-up questions. Most windows of the first have fewer than four ordinary words.
+    ask = "Add {} kg and {} kg and {} kg and {} kg and {} kg and tell it"
+    filler = [text(k, k) for k in range(1, 5)]
+    found = leaked(spark, ask.format(3, 4, 5, 6, 7), *(f"{words} {ask.format(8, 9, 1, 2, 30)}" for words in filler), "4 5 6 7 8 9 1 2 3 4 5 6 7 8", "8 kg and 9 kg and 1 kg and 2 kg")
+    assert found == {0, 1, 2, 3}
+
+
+def test_short_items_leak_as_a_whole(spark):
+    # Made-up questions of nine and five words.
+    ask, least = "Which river runs past the old mill at noon?", "who eats the red fish"
+    texts = [f"{text(k, k)} {ask.upper()} {text(9)}" for k in range(1, 5)] + [ask.replace("noon", "night"), ask, ""]
+    assert leaked(spark, ask, *texts) == {0, 1, 2, 3, 5}
+    assert leaked(spark, least, f"so {least}", "who eats the red", "who eats the fish") == {0}
+    assert leaked(spark, "who eats red fish", "who eats red fish") == set()
+
+
 def test_personal_data(spark, odd):
     # Made-up contact data and a made-up key.
     line = "é mail x.y@mail.example, 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 555-0100. token = \"0a1b2c3d4e5f60718293a4b5c6d7e8f9\""
