@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsepost.functions.text import code_points
-from pulsepost.operators import approx, hashtags, mentions, reports, windows
+from pulsepost.operators import approx, hashtags, mentions, reports, retention, windows
 from pulsepost.operators.ingest import (
     decode_posts,
     filter_language,
@@ -205,6 +205,20 @@ def hashtag_trends(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.hashtag_trends(distinct_records(posts.where("event_time IS NOT NULL AND size(hashtags) > 0")))
 
 
+def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Which hashtags go together, and how far that exceeds chance."""
+    posts = decode_posts(topic_records(spark, folder), schema=StructType([MESSAGE["hashtags"]])).where("size(hashtags) > 0")
+    shared_root(spark)
+    return hashtags.related_hashtags(hashtags.hashtag_pairs(distinct_records(posts)).checkpoint())
+
+
+def account_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the accounts that first posted on a day, how many posted again each day after."""
+    posts = decode_posts(topic_records(spark, folder), schema=StructType([MESSAGE[c] for c in ("username", "created_at")]))
+    # An account's days are distinct, so copies of a record change nothing.
+    return retention.account_retention(with_event_time(posts.where("username IS NOT NULL")))
+
+
 def post_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and distinct users by day, by language and overall."""
     posts = decode_posts(topic_records(spark, folder), drop_bad=True).drop("content")
