@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsepost.llm.groups import connected, local_groups
-from pulsepost.llm.tables import stored
+from pulsepost.llm.tables import columns, stored
 from pulsepost.llm.words import Words, blocks, mix, runs
 
 SHINGLE = 5
@@ -228,4 +228,4 @@ def without_near_copies(documents: DataFrame) -> DataFrame:
     copies = stored(near_copies(documents).where("NOT kept").select("doc_id"), "copies")
     repeated = stored(documents.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated")
     kept = documents.join(copies, "doc_id", "left_anti")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(columns(documents))

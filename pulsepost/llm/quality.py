@@ -193,4 +193,6 @@ def good_documents(documents: DataFrame, labels: DataFrame, least: float) -> Dat
         for rows in blocks(batches):
             yield rows.filter(pa.array(model.scores(text_statistics(rows.column("text"))) >= least))
 
-    return documents.mapInArrow(good, documents.schema)
+    # Spark can't hand columns with a dot in their name to Python, so they go by plain ones.
+    plain = documents.toDF(*(c if c == "text" else f"column{k}" for k, c in enumerate(documents.columns)))
+    return plain.mapInArrow(good, plain.schema).toDF(*documents.columns)

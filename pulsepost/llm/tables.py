@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pulsepost.session import run_folder
 
@@ -21,3 +22,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, for explicit repartitioning."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def columns(df: DataFrame) -> list[Column]:
+    """All columns of ``df`` in order, whatever characters their names hold."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in df.columns]
