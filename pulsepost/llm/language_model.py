@@ -57,8 +57,18 @@ def _dealt(part: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple
         yield int(k), tuple(c[cut[k] : cut[k + 1]] for c in columns)
 
 
+def _dumped(*columns) -> bytes:
+    """Columns as compressed bytes, after their length."""
+    data = pickle.dumps(columns)
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _loaded(row: bytes) -> tuple:
+    return pickle.loads(pa.decompress(row[8:], int.from_bytes(row[:8], "little"), codec="zstd", asbytes=True))
+
+
 def _unpacked(rows: Iterable[bytes]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*map(pickle.loads, rows))]
+    return [np.concatenate(column) for column in zip(*map(_loaded, rows))]
 
 
 def _starts(*columns: np.ndarray) -> np.ndarray:
@@ -82,13 +92,13 @@ def _vocabulary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _packed(word: np.ndarray, context: np.ndarray, doc: np.ndarray, learns: np.ndarray, times: np.ndarray) -> bytes:
     first, least = _starts(word), doc.min()
     repeats = _narrow(np.diff(np.append(first, len(word))))
-    return pickle.dumps((word[first], repeats, context, least, _narrow((doc - least).view(np.uint64)), learns, _narrow(times)))
+    return _dumped(word[first], repeats, context, least, _narrow((doc - least).view(np.uint64)), learns, _narrow(times))
 
 
 def _pairs_of(rows: Iterable[bytes]) -> list[np.ndarray]:
     """What :func:`_packed` took, from several rows."""
     found = []
-    for word, repeats, context, least, doc, learns, times in map(pickle.loads, rows):
+    for word, repeats, context, least, doc, learns, times in map(_loaded, rows):
         found.append((np.repeat(word, repeats), context, doc.astype(np.int64) + least, learns, times))
     return [np.concatenate(column) for column in zip(*found)]
 
@@ -195,10 +205,10 @@ def _counted(parts: int, frequent: np.ndarray, learned_of: np.ndarray):
         found = []
         for part, (doc, *sums) in _dealt((mix(texts[0].view(np.uint64)) % np.uint64(parts)).astype(np.int64), parts, *texts):
             step = np.diff(doc, prepend=doc[:1]).view(np.uint64)
-            found += [("text", part, None, pickle.dumps((doc[k], _narrow(step[k + 1 : k + ROW]), *(c[k : k + ROW] for c in sums)))) for k in range(0, len(doc), ROW)]
+            found += [("text", part, None, _dumped(doc[k], _narrow(step[k + 1 : k + ROW]), *(c[k : k + ROW] for c in sums))) for k in range(0, len(doc), ROW)]
         found.append(("sizes", 0, sizes.tolist(), None))
         for kind, rows in (("learned", learned), ("asked", asked)):
-            found += [(kind, k, None, pickle.dumps(columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
+            found += [(kind, k, None, _dumped(*columns)) for k, columns in _dealt((mix(rows[0]) % np.uint64(parts)).astype(np.int64), parts, *rows)]
         types = pa.string(), pa.int32(), pa.list_(pa.int64()), pa.binary()
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), types)], names=["kind", "part", "sizes", "data"])
 
@@ -289,7 +299,7 @@ def katz_scores(documents: DataFrame, learns: Column) -> DataFrame:
         held, waiting = [], 0
         for rows in batches:
             for data in rows.column("data").to_pylist():
-                doc, step, score, base, n = pickle.loads(data)
+                doc, step, score, base, n = _loaded(data)
                 doc = np.cumsum(np.append(doc, step.astype(np.int64)))
                 score = score + n[:, 4 : 4 + SMALL] @ np.log10(model.of_pair) + n[:, 4 + SMALL :] @ np.log10(model.of_word)
                 score += n[:, 3] * np.log10(model.unknown) - n[:, 2] * np.log10(model.tokens + 1)
