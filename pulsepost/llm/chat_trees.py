@@ -5,7 +5,7 @@ one before only from some turn on, so writing just the new turns walks the tree
 depth first. The tree is cut into sequences of bounded length; a cut repeats the
 turns that lead to it. Each written turn (a node) says where its text stands, at
 which position it continues its conversation, and which stretches of the sequence
-it may attend to: its ancestors. Lengths and places count code points.
+it may attend to: its ancestors, where turns in a row make one stretch. Lengths and places count code points.
 """
 
 from __future__ import annotations
@@ -45,6 +45,14 @@ def plain(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def _with_ancestor(node: dict) -> list[dict]:
+    """The stretches that a child of ``node`` attends to; those that touch are one."""
+    *others, last = node["attends"] or [{"start": node["start"], "end": node["start"]}]
+    if last["end"] == node["start"]:
+        return [*others, {"start": last["start"], "end": node["end"]}]
+    return [*others, last, {"start": node["start"], "end": node["end"]}]
+
+
 class _Sequence:
     def __init__(self):
         self.parts, self.length, self.nodes, self.conversations = [], 0, [], []
@@ -55,7 +63,7 @@ class _Sequence:
         start, inner = self.length, self.length + len(opening)
         self.length = inner + len(body) + len(END)
         self.parts += [opening, body, END]
-        attends = above["attends"] + [{"start": above["start"], "end": above["end"]}] if above else []
+        attends = _with_ancestor(above) if above else []
         position = above["position"] + above["end"] - above["start"] if above else 0
         self.nodes.append(
             {"parent": parent, "start": start, "end": self.length, "text_start": inner, "text_end": inner + len(body), "position": position, "trained": role == TRAINED, "attends": attends}
@@ -116,16 +124,13 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sequence in rows.to_pylist():
             text, nodes, ids, turns, lengths = sequence["text"], sequence["nodes"], [], [], []
             for conversation in sequence["conversations"]:
-                last = nodes[conversation["node"]]
-                stretches = last["attends"] + [{"start": last["start"], "end": last["end"]}]
-                by_start, at, read = {}, conversation["node"], []
+                last, at, read = nodes[conversation["node"]], conversation["node"], []
                 while at >= 0:
-                    by_start[nodes[at]["start"]] = nodes[at]
-                    at = nodes[at]["parent"]
-                for stretch in stretches:
-                    node = by_start[stretch["start"]]
+                    node = nodes[at]
                     role = text[node["start"] + len(OPEN) : node["text_start"] - len(CLOSE)]
                     read.append({"role": plain(role), "text": plain(text[node["text_start"] : node["text_end"]]), "trained": node["trained"]})
+                    at = node["parent"]
+                read.reverse()
                 ids.append(conversation["conv_id"])
                 turns.append(read)
                 lengths.append(last["position"] + last["end"] - last["start"])

@@ -120,9 +120,25 @@ def test_chat_trees_round_trip(spark):
     for r in trees.collect():
         assert r.text.count("same 0") <= 1
         assert all(n.position == sum(a.end - a.start for a in n.attends) for n in r.nodes)
+        for n in r.nodes:
+            above, parent = [], n.parent
+            while parent >= 0:
+                above.insert(0, r.text[r.nodes[parent].start : r.nodes[parent].end])
+                parent = r.nodes[parent].parent
+            assert "".join(r.text[a.start : a.end] for a in n.attends) == "".join(above)
     assert chat_trees(chats.limit(0)).count() == 0
 
 
+def test_long_chats_take_space_in_proportion(spark):
+    # A made-up chat of 10,000 turns, and one that leaves it after half of them.
+    turns = spark.range(10_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"), F.concat(F.lit("t"), "id").alias("text"))
+    other = turns.where("turn <= 5000").select(F.lit(2).alias("conv_id"), "turn", "role", F.when(F.col("turn") < 5000, F.col("text")).otherwise("else").alias("text"))
+    trees = chat_trees(turns.union(other))
+    assert trees.select(F.explode("nodes.attends").alias("a")).agg(F.max(F.size("a"))).first()[0] <= 2
+    read = {r.conv_id: [t.text for t in r.turns] for r in read_back(trees).collect()}
+    assert read[1] == [f"t{k}" for k in range(10_000)] and read[2] == read[1][:5000] + ["else"]
+
+
 def test_template_leaks(spark, odd):
     # A made-up question, and the same one with other numbers, filled in consistently or not.
     ask = "a train leaves at {} and travels {} km in {} hours so how far does the train go after it left at {} today"
