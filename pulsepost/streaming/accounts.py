@@ -1,7 +1,6 @@
 """What single accounts do over time: sessions of posts, and silences, reported as the watermark passes.
 
-Both keep a small state for each account and are called when it posts or when a
-timer is due. A post that arrives at or behind the watermark is dropped as late, so
+Both keep a small state for each account. A post that arrives at or behind the watermark is dropped as late, so
 everything up to the watermark is final: a session or silence that ends there is
 reported once, and then forgotten. Watermarks are whole milliseconds.
 
@@ -22,6 +21,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 MINUTE = 60_000_000
 
 
+def _named(posts: DataFrame, delay: str) -> DataFrame:
+    """Posts with their watermark; a NULL username is named 'unknown'."""
+    return posts.withWatermark("event_time", delay).select(F.coalesce("username", F.lit("unknown")).alias("username"), "event_time", "partition", "offset")
+
+
 def _by_account(posts: DataFrame, delay: str):
     """Posts as microseconds, grouped by username; a NULL username is named 'unknown'."""
     marked = posts.withWatermark("event_time", delay)
@@ -57,39 +61,10 @@ def posting_sessions(posts: DataFrame, gap_minutes: int = 30, delay: str = "1 mi
     counts once: the keys of posts ahead of the watermark are kept, and a copy of any
     other post is late.
     """
-    gap = gap_minutes * MINUTE
-
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = _watermark(state)
-        starts, ends, counts, ats, partitions, offsets = state.get if state.exists else ((),) * 6
-        seen = dict(zip(zip(partitions, offsets), ats))
-        runs = list(zip(starts, ends, counts))
-        if not state.hasTimedOut:
-            for batch in batches:
-                for at, *record in zip(batch["at"].tolist(), batch["partition"].tolist(), batch["offset"].tolist()):
-                    if tuple(record) not in seen:
-                        seen[tuple(record)] = at
-                        runs.append((at, at, 1))
-        runs = merged_runs(runs, gap)
-        closed = [run for run in runs if run[1] + gap <= watermark]
-        still_open = [run for run in runs if run[1] + gap > watermark]
-        if still_open:
-            ahead = [(at, *record) for record, at in seen.items() if at > watermark]
-            state.update(tuple(list(column) for column in (*zip(*still_open), *(zip(*ahead) if ahead else ([], [], [])))))
-            _wake(state, min(end for _, end, _ in still_open) + gap)
-        else:
-            state.remove()
-        if closed:
-            yield pd.DataFrame([(key[0], *run) for run in closed], columns=["username", "start", "end", "n_posts"])
-
-    found = _by_account(posts, delay).applyInPandasWithState(
-        advance,
-        "username string, start long, end long, n_posts long",
-        "starts array<long>, ends array<long>, counts array<long>, ats array<long>, partitions array<long>, offsets array<long>",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return found.select("username", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "n_posts")
+    once = _named(posts, delay).dropDuplicates(["partition", "offset", "event_time"])
+    runs = once.groupBy(F.session_window("event_time", f"{gap_minutes} minutes").alias("run"), "username")
+    found = runs.agg(F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("n_posts"))
+    return found.select("username", F.col("run.start").alias("session_start"), "session_end", "n_posts")
 
 
 def silences(times: Iterable[int], watermark: int, after: int) -> tuple[list[int], list[int]]:

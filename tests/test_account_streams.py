@@ -76,6 +76,23 @@ def test_sessions_close_once(spark, scratch):
     ]
 
 
+def states_of(spark, root, query):
+    """The stateful operators of a run over one batch, with the most rows that each kept."""
+    records = read_topic_files(spark, f"{root}/in", max_files_per_trigger=1, starting="earliest")
+    q = start(query(records), f"{root}/ck-states", path=f"{root}/states", available_now=True, conf=SINGLE_WATERMARK, partitions=1)
+    q.awaitTermination()
+    kept = {}
+    for operator in (o for p in q.recentProgress for o in p["stateOperators"]):
+        kept[operator["operatorName"]] = max(kept.get(operator["operatorName"], 0), operator["numRowsTotal"])
+    return kept
+
+
+def test_sessions_make_no_python_call_for_each_account(spark, scratch):
+    write_batch(spark, f"{scratch}/in", 0, next(batches_of_posts([[(f"user{n}", n % 7) for n in range(60)]])))
+    kept = states_of(spark, scratch, lambda r: posting_sessions(posts_of(r)))
+    assert kept and "applyInPandasWithState" not in kept
+
+
 def test_silences_survive_a_stop_after_any_batch(spark, scratch):
     day = 24 * 60
     batches = [[("ann", 0), ("bob", 5)], [("ann", day), ("bob", 6)], [("eve", day + 10)], [("ann", 2 * day + 30), ("bob", 2 * day)], [("eve", 4 * day)]]
