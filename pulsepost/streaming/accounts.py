@@ -11,7 +11,9 @@ by the watermark that the previous micro-batch left.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,12 +28,6 @@ def _named(posts: DataFrame, delay: str) -> DataFrame:
     return posts.withWatermark("event_time", delay).select(F.coalesce("username", F.lit("unknown")).alias("username"), "event_time", "partition", "offset")
 
 
-def _by_account(posts: DataFrame, delay: str):
-    """Posts as microseconds, grouped by username; a NULL username is named 'unknown'."""
-    marked = posts.withWatermark("event_time", delay)
-    return marked.select(F.coalesce("username", F.lit("unknown")).alias("username"), "event_time", F.unix_micros("event_time").alias("at"), "partition", "offset").groupBy("username")
-
-
 def _watermark(state: GroupState) -> int:
     return max(0, state.getCurrentWatermarkMs()) * 1000
 
@@ -79,28 +75,40 @@ def silences(times: Iterable[int], watermark: int, after: int) -> tuple[list[int
     return quiet, [at for at in settled if at not in quiet] + [at for at in times if at > watermark]
 
 
-def silent_accounts(posts: DataFrame, hours: int = 24, delay: str = "1 minute") -> DataFrame:
+def silent_accounts(posts: DataFrame, hours: int = 24, delay: str = "1 minute", groups: int = 4) -> DataFrame:
     """Accounts that have not posted for ``hours`` after a post: username, last_post, reported_at.
 
     ``posts`` is as in :func:`posting_sessions`. ``reported_at`` is the first watermark
     at or after the end of the silence. An account that posts again can be reported again.
+
+    Accounts are dealt to ``groups`` groups that share a state and a timer, since a call
+    for each account takes far longer than its few posts. A group looks again only at
+    accounts that posted or are due. Give a few groups for each state store, and the
+    same number at every restart.
     """
     after = hours * 60 * MINUTE
 
     def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         watermark = _watermark(state)
-        times = set(state.get[0]) if state.exists else set()
-        if not state.hasTimedOut:
-            for batch in batches:
-                times.update(batch["at"].tolist())
-        quiet, kept = silences(times, watermark, after)
+        known = list(zip(*state.get)) if state.exists else []
+        posted = set() if state.hasTimedOut else {post for batch in batches for post in zip(batch["username"].tolist(), batch["at"].tolist())}
+        changed = {name for name, _ in posted} | {name for name, at in known if at + after <= watermark}
+        of_account = defaultdict(list)
+        for name, at in chain((post for post in known if post[0] in changed), posted):
+            of_account[name].append(at)
+        found, kept = [], [post for post in known if post[0] not in changed]
+        for name, times in of_account.items():
+            quiet, remembered = silences(times, watermark, after)
+            found += [(name, at, watermark) for at in quiet]
+            kept += [(name, at) for at in remembered]
         if kept:
-            state.update((kept,))
-            _wake(state, kept[0] + after)
+            state.update(tuple(list(column) for column in zip(*kept)))
+            _wake(state, min(at for _, at in kept) + after)
         else:
             state.remove()
-        if quiet:
-            yield pd.DataFrame({"username": key[0], "last": quiet, "reported": watermark})
+        if found:
+            yield pd.DataFrame(found, columns=["username", "last", "reported"])
 
-    found = _by_account(posts, delay).applyInPandasWithState(advance, "username string, last long, reported long", "times array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+    dealt = _named(posts, delay).select(F.pmod(F.xxhash64("username"), F.lit(groups)).alias("dealt"), "username", "event_time", F.unix_micros("event_time").alias("at"))
+    found = dealt.groupBy("dealt").applyInPandasWithState(advance, "username string, last long, reported long", "names array<string>, times array<long>", "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("username", F.timestamp_micros("last").alias("last_post"), F.timestamp_micros("reported").alias("reported_at"))

@@ -107,6 +107,12 @@ def test_silences_survive_a_stop_after_any_batch(spark, scratch):
     ]
 
 
+def test_silent_accounts_share_a_few_states(spark, scratch):
+    write_batch(spark, f"{scratch}/in", 0, next(batches_of_posts([[(f"user{n}", n % 7) for n in range(60)]])))
+    kept = states_of(spark, scratch, lambda r: silent_accounts(posts_of(r), groups=3))
+    assert kept == {"applyInPandasWithState": 3}
+
+
 def test_republished_messages_pair_across_batches(spark, scratch):
     batches = [
         [(0, 0, b"a"), (0, 0, b"a"), (1, 5, b"b"), (2, 6, None), (3, 6, b"")], [(4, 60, b"a"), (5, 66, b"b"), (6, 66, b""), (7, 61, b"{")],
