@@ -68,6 +68,14 @@ def late_rows_writer(late_path: str, state_path: str, size: str = "1 minute", de
         return memo["delay"]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        # Two passes over the posts, which are decoded once.
+        batch = batch.persist()
+        try:
+            record(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def record(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         wm = previous_watermark(spark, epoch_id)
         window_end = F.unix_micros(F.window("event_time", size).end)
