@@ -33,19 +33,20 @@ def mention_rank(accounts: DataFrame, links: DataFrame, follow: float = 0.85, to
     After a few steps all y are scaled so that both sides have equal sums, which takes
     out the part of the error that steps shrink least. This ends when what is still
     missing, of which the change in the last steps is a bound, is at most ``tolerance``
-    of the sum. Only sums reach the driver; a link of an account to itself is ignored.
+    of the sum. Only sums reach the driver, so joins are merges: a broadcast in every step
+    would pass the accounts through it. A link of an account to itself is ignored.
     """
     shared_root(links.sparkSession)
     links = links.where("source != target")
     out = links.groupBy(F.col("source").alias("of")).agg((F.lit(follow) / F.count(F.lit(1))).alias("share"))
-    links = links.join(out, F.col("source") == F.col("of")).select("source", "target", "share").checkpoint()
+    links = links.join(out.hint("merge"), F.col("source") == F.col("of")).select("source", "target", "share").checkpoint()
     counted = links.groupBy(F.col("target").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     talkers = links.select(F.col("source").alias("talker")).distinct()
     # Accounts that someone mentions, with whether they mention anyone.
-    mentioned = counted.join(talkers, F.col("name") == F.col("talker"), "left").select("name", "n", F.col("talker").isNotNull().alias("talks")).checkpoint()
+    mentioned = counted.join(talkers.hint("merge"), F.col("name") == F.col("talker"), "left").select("name", "n", F.col("talker").isNotNull().alias("talks")).checkpoint()
 
     def step(known: DataFrame) -> DataFrame:
-        reached = links.join(known, F.col("source") == F.col("name"), "left")
+        reached = links.join(known.hint("merge"), F.col("source") == F.col("name"), "left")
         return reached.groupBy(F.col("target").alias("name")).agg((1 + F.sum(F.col("share") * F.coalesce("y", F.lit(1.0)))).alias("y"))
 
     size = mentioned.agg(F.count(F.lit(1)).alias("all"), F.count_if("talks").alias("talking")).first()
@@ -58,11 +59,11 @@ def mention_rank(accounts: DataFrame, links: DataFrame, follow: float = 0.85, to
         for _ in range(STEPS):
             known = step(known)
         known = known.checkpoint()
-        both = known.join(last, F.col("name") == F.col("of")).join(mentioned, "name")
+        both = known.join(last.hint("merge"), F.col("name") == F.col("of")).join(mentioned.hint("merge"), "name")
         sums = both.agg(F.sum("y").alias("all"), F.sum(F.when(F.col("talks"), F.col("y"))).alias("talking"), F.sum(F.abs(F.col("y") - F.col("was"))).alias("change")).first()
         total = sums.all or 0.0
         if (sums.change or 0.0) * shrink / (1 - shrink) <= tolerance * (total + others):
             break
         known = known.withColumn("y", F.col("y") * F.lit(given / (total - follow * (sums.talking or 0.0))))
-    found = accounts.join(known.join(mentioned, "name"), F.col("username") == F.col("name"), "left")
+    found = accounts.join(known.join(mentioned.hint("merge"), "name").hint("merge"), F.col("username") == F.col("name"), "left")
     return found.select("username", F.coalesce("n", F.lit(0)).alias("n_mentioners"), (F.coalesce("y", F.lit(1.0)) / (total + others)).alias("score"))

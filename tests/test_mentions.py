@@ -61,3 +61,9 @@ def test_ranks_of_real_posts(spark, request, name):
     want = solved(names, links)
     assert found.keys() == want.keys() and len(links) > 50
     assert max(abs(found[n] - want[n]) for n in names) < 1e-9
+
+
+def test_no_broadcast_passes_accounts_through_the_driver(spark, capsys):
+    accounts = spark.createDataFrame([("a",), ("b",), ("c",)], "username string")
+    mention_rank(accounts, spark.createDataFrame([("a", "b"), ("b", "a")], "source string, target string")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
