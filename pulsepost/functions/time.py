@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as posts carry it: date, a space or 'T', time, an optional
 # fraction of up to six digits and an optional 'Z' or +HH:MM / -HH:MM zone.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -17,24 +17,13 @@ def _col(c) -> Column:
 def parse_event_time(text) -> Column:
     """created_at text to a TIMESTAMP instant; NULL for NULL or unparseable text.
 
-    The text is first rewritten into one canonical form with an explicit zone
-    (no zone means UTC), so the result never depends on the session time zone,
-    and ``try_to_timestamp`` turns impossible dates such as month 13 into NULL
+    Text without a zone is in UTC, so the result never depends on the session
+    time zone, and ``try_cast`` turns impossible dates such as month 13 into NULL
     instead of raising under ANSI mode.
     """
     t = _col(text)
-    ok = t.rlike(ISO_DATETIME)
-    frac = F.regexp_extract(t, ISO_DATETIME, 3)
-    zone = F.regexp_extract(t, ISO_DATETIME, 4)
-    canonical = F.concat(
-        F.regexp_extract(t, ISO_DATETIME, 1),
-        F.lit(" "),
-        F.regexp_extract(t, ISO_DATETIME, 2),
-        F.lit("."),
-        F.rpad(F.substring(frac, 2, 6), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(ok, F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    zoned = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    return F.when(t.rlike(ISO_DATETIME), F.when(zoned, t).otherwise(F.concat(t, F.lit("Z"))).try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:

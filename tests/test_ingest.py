@@ -10,6 +10,7 @@ from pulsepost.operators.ingest import (
     encode_posts,
     filter_language,
     flatten_statuses,
+    naming_language,
     quarantine_records,
 )
 from pulsepost.schemas import MESSAGE, WIDE
@@ -132,3 +133,14 @@ def test_created_at_text_across_a_clock_change(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert text == "2026-11-01 06:30:00+00:00"
+
+
+def test_payloads_in_other_languages_are_left_out_before_decoding(spark):
+    # Made-up payloads; JSON may write any letter as an escape, in either case.
+    payloads = ['{"lang": "en"}', '{"lang":"\\u0065n"}', '{"lang": "e\\u006E"}', '{"lang": "fr"}', '{"lang": "EN"}', '{"lang": "fr", "username": "en"}', "", None]
+    rows = records(spark, payloads)
+    assert sorted(r.offset for r in naming_language(rows).collect()) == [0, 1, 2, 5]
+    assert sorted(r.offset for r in filter_language(decode_posts(naming_language(rows))).collect()) == [0, 1, 2]
+    assert naming_language(rows, None).count() == naming_language(rows, ["en-GB"]).count() == len(payloads)
+    # A bare true decodes to the text 'true'.
+    assert filter_language(decode_posts(naming_language(records(spark, ['{"lang": true}']), ["true"])), ["true"]).count() == 1
