@@ -13,7 +13,8 @@ so the list can differ near batch boundaries.
 The running watermark is kept per epoch in a small file beside the query's
 checkpoint, and the late rows of each epoch are written to their own
 ``batch=<id>`` folder with overwrite, so a replayed epoch after a failure
-rewrites the same rows instead of adding them again.
+rewrites the same rows instead of adding them again. A record delivered twice is
+written twice; :func:`read_late_rows` returns it once, so that writing needs no shuffle.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def late_rows_writer(late_path: str, state_path: str, size: str = "1 minute", de
                 F.date_trunc("hour", "timestamp").alias("batch_hour"),
                 F.timestamp_micros(F.lit(wm)).alias("watermark"),
             )
-            late.distinct().write.mode("overwrite").parquet(f"{late_path}/batch={epoch_id}")
+            late.write.mode("overwrite").parquet(f"{late_path}/batch={epoch_id}")
         new_wm = wm
         if stats.newest is not None:
             candidate = stats.newest - delay_micros(spark)
@@ -109,9 +110,9 @@ LATE_SCHEMA = "partition INT, offset BIGINT, event_time TIMESTAMP, timestamp TIM
 
 
 def read_late_rows(spark, late_path: str) -> DataFrame:
-    """All late rows recorded under ``late_path``; empty when no batch had any."""
+    """The distinct late rows recorded under ``late_path``; empty when no batch had any."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(late_path)
     if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], LATE_SCHEMA)
-    return spark.read.schema(LATE_SCHEMA).option("recursiveFileLookup", "true").parquet(late_path)
+    return spark.read.schema(LATE_SCHEMA).option("recursiveFileLookup", "true").parquet(late_path).distinct()
