@@ -26,6 +26,9 @@ from pulsepost.streaming.late import late_rows_writer
 from pulsepost.streaming.queries import await_all, start, start_aggregate
 
 
+POST_COLUMNS = ("lang", "username", "content", "timestamp")
+
+
 @dataclass(frozen=True)
 class Sink:
     """Where a query appends: a Parquet folder, or a foreachBatch writer."""
@@ -37,6 +40,22 @@ class Sink:
         return {"path": self.path, "batch_writer": self.writer}
 
 
+def land_posts(
+    records: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    available_now: bool = False,
+    conf: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Decode the topic's English posts and append them as :data:`pulsepost.schemas.LANDED_POST`, as delivered.
+
+    Queries that read the landed posts don't each have to decode the topic; see
+    ``decoded`` of :func:`start_aggregates`.
+    """
+    posts = stream_posts(records, ("en",), POST_COLUMNS)
+    return start(posts, checkpoint, name="land_posts", available_now=available_now, conf=conf, **sink.options())
+
+
 def start_aggregates(
     records: DataFrame,
     counts: Sink,
@@ -50,6 +69,7 @@ def start_aggregates(
     processing_time: str | None = None,
     dedupe: bool = True,
     conf: dict[str, str] | None = None,
+    decoded: bool = False,
 ) -> list[StreamingQuery]:
     """Start the count and mean-length queries (and optionally the late-row side table).
 
@@ -59,8 +79,9 @@ def start_aggregates(
     ``dedupe`` for landed record files, which can hold copies; a Kafka
     subscription delivers each offset once, so ``dedupe=False`` suits it.
     ``conf`` holds extra settings for each query (captured at its start).
+    With ``decoded``, ``records`` are the posts that :func:`land_posts` wrote.
     """
-    posts = stream_posts(records, ("en",), ["lang", "username", "content", "timestamp"])
+    posts = records if decoded else stream_posts(records, ("en",), POST_COLUMNS)
     queries = [
         start_aggregate(
             stream_window_counts(

@@ -4,13 +4,15 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from pulsepost.schemas import TOPIC_RECORD
+from pulsepost.schemas import LANDED_POST, TOPIC_RECORD
 from pulsepost.plans.jobs import publish_statuses
 from pulsepost.sources.topic import distinct_records, read_topic_files
-from pulsepost.streaming.jobs import Sink, inspect_topic, run_aggregates, scan_topic
+from pulsepost.streaming.jobs import Sink, inspect_topic, land_posts, run_aggregates, scan_topic
 from pulsepost.streaming.late import read_late_rows
+from pulsepost.streaming.queries import await_all
 
 # Made-up English posts on 2024-01-01; each inner list is one micro-batch.
 TRACE = [["00:00:10", "00:00:50", "00:01:00"], ["00:02:00"], ["00:00:20", "00:01:30"], ["00:00:30", "00:05:00"]]
@@ -38,8 +40,12 @@ def write_batches(spark, folder, batches, first_offset=0):
     return offset
 
 
-def run(spark, root, late=True):
+def run(spark, root, late=True, landed=False):
     records = read_topic_files(spark, os.path.join(root, "in"), max_files_per_trigger=1, starting="earliest")
+    if landed:
+        posts = os.path.join(root, "posts")
+        await_all(spark, [land_posts(records, Sink(path=posts), os.path.join(root, "ck_posts"), available_now=True)], drain=True)
+        records = read_topic_files(spark, posts, max_files_per_trigger=1, starting="earliest", schema=LANDED_POST)
     run_aggregates(
         spark,
         records,
@@ -48,12 +54,14 @@ def run(spark, root, late=True):
         os.path.join(root, "ck"),
         late_path=os.path.join(root, "late") if late else None,
         available_now=True,
+        decoded=landed,
     )
 
 
-def test_watermark_trace(spark, scratch):
+@pytest.mark.parametrize("landed", [False, True])
+def test_watermark_trace(spark, scratch, landed):
     write_batches(spark, os.path.join(scratch, "in"), TRACE)
-    run(spark, scratch)
+    run(spark, scratch, landed=landed)
     counts = sorted((r.window_start.strftime("%H:%M"), r["count"]) for r in spark.read.parquet(os.path.join(scratch, "counts")).collect())
     # 00:00:20 arrives after the watermark reached 00:01:00, so its window has closed.
     assert counts == [("00:00", 2), ("00:01", 2), ("00:02", 1)]
